@@ -171,6 +171,17 @@ def _fields_by_group(registry: dict[str, RecordSchema]) -> dict[int, tuple[Field
     return {sid: registry[src].fields for src, sid in groups.items()}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute each column once per row before the next step uses it.
+
+    Projections are collapsed by the optimizer, which copies a column's whole
+    expression into every place that uses it (including lambda bodies, where it
+    then runs once per array element). A one-row generator is a boundary that
+    projections are not merged across, so parsed arrays are built once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_source: str = "source") -> DataFrame:
     """Validate and conform file versions of schema-bound sources, one row per file.
 
@@ -202,7 +213,7 @@ def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_s
         .when(is_csv & F.col("_text").isNull(), F.lit("unparsable"))
         .when(~is_json & ~is_csv & (F.col("n_bytes") > 0), F.lit("not_empty_other_format"))
     )
-    df = df.withColumn("file_error", file_error)
+    df = materialize(df.withColumn("file_error", file_error))
 
     sid_col = F.col("schema_id")
     json_errs = F.transform(
@@ -211,13 +222,18 @@ def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_s
     json_conf = F.transform(
         F.col("_maps"), lambda m: _switch(sid_col, {k: _to_json(json_conform(m, f)) for k, f in by_group.items()})
     )
-    csv_errs = F.transform(
+    # The header rides along each row through zip_with: a column referenced from inside a
+    # lambda body would be inlined there by the optimizer and re-parsed for every row.
+    hdr_each = F.array_repeat(F.col("_hdr"), F.size("_rows"))
+    csv_errs = F.zip_with(
         F.col("_rows"),
-        lambda r: _switch(sid_col, {k: csv_record_errors(F.col("_hdr"), r, f) for k, f in by_group.items()}),
+        hdr_each,
+        lambda r, h: _switch(sid_col, {k: csv_record_errors(h, r, f) for k, f in by_group.items()}),
     )
-    csv_conf = F.transform(
+    csv_conf = F.zip_with(
         F.col("_rows"),
-        lambda r: _switch(sid_col, {k: _to_json(csv_conform(F.col("_hdr"), r, f)) for k, f in by_group.items()}),
+        hdr_each,
+        lambda r, h: _switch(sid_col, {k: _to_json(csv_conform(h, r, f)) for k, f in by_group.items()}),
     )
     ok = F.col("file_error").isNull()
     df = df.withColumn(
@@ -228,6 +244,7 @@ def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_s
         "n_records",
         F.when(ok & is_json, F.size("_maps")).when(ok & is_csv, F.size("_rows")).when(ok, F.lit(0)).cast("bigint"),
     )
+    df = materialize(df)
     first_bad = F.filter(F.col("record_errors"), lambda e: F.size(e) > 0)
     df = df.withColumn(
         "first_error",

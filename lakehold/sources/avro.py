@@ -12,12 +12,13 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lakehold.sources import avro_codec
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def encode_container(schema_json: pd.Series, records_json: pd.Series, seed: pd.Series) -> pd.Series:
     out = []
     for s, recs, name in zip(schema_json, records_json, seed):
@@ -26,7 +27,7 @@ def encode_container(schema_json: pd.Series, records_json: pd.Series, seed: pd.S
     return pd.Series(out)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def decode_records(avro: pd.Series) -> pd.Series:
     """Each record as JSON text: every declared field present, in schema order."""
     out = []
@@ -36,12 +37,12 @@ def decode_records(avro: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def decode_schema(avro: pd.Series) -> pd.Series:
     return pd.Series([avro_codec.read_schema(bytes(d)) for d in avro])
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def decode_json_array(avro: pd.Series) -> pd.Series:
     """The file's records, in order, as one JSON array with nulls written out."""
     out = []

@@ -14,6 +14,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lakehold.sources import records as R
@@ -26,7 +27,7 @@ def _attr_re(name: str) -> str:
     return rf"""(?is)[\s"']{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _unescape(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _html.unescape(v))
 
