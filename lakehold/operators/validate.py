@@ -182,6 +182,45 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+_COMPILED: dict = {}
+
+
+def _compiled(registry: dict[str, RecordSchema]) -> tuple[Column, Column, Column, Column]:
+    """The per-record check and projection expressions of a registry, built once per session.
+
+    Building thousands of column objects costs seconds of driver time, and the
+    registry doesn't change between runs, so the expressions are cached.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tuple(sorted(registry.items())))
+    if key in _COMPILED:
+        return _COMPILED[key]
+    by_group = _fields_by_group(registry)
+    sid_col = F.col("schema_id")
+    json_errs = F.transform(
+        F.col("_maps"), lambda m: _switch(sid_col, {k: json_record_errors(m, f) for k, f in by_group.items()})
+    )
+    json_conf = F.transform(
+        F.col("_maps"), lambda m: _switch(sid_col, {k: _to_json(json_conform(m, f)) for k, f in by_group.items()})
+    )
+    # The header rides along each row through zip_with: a column referenced from inside a
+    # lambda body would be inlined there by the optimizer and re-parsed for every row.
+    hdr_each = F.array_repeat(F.col("_hdr"), F.size("_rows"))
+    csv_errs = F.zip_with(
+        F.col("_rows"),
+        hdr_each,
+        lambda r, h: _switch(sid_col, {k: csv_record_errors(h, r, f) for k, f in by_group.items()}),
+    )
+    csv_conf = F.zip_with(
+        F.col("_rows"),
+        hdr_each,
+        lambda r, h: _switch(sid_col, {k: _to_json(csv_conform(h, r, f)) for k, f in by_group.items()}),
+    )
+    _COMPILED[key] = (json_errs, json_conf, csv_errs, csv_conf)
+    return _COMPILED[key]
+
+
 def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_source: str = "source") -> DataFrame:
     """Validate and conform file versions of schema-bound sources, one row per file.
 
@@ -191,7 +230,6 @@ def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_s
     ``record_errors`` (per record arrays of (error, field)) and ``records_json``
     (conformed records as JSON text, for valid files).
     """
-    by_group = _fields_by_group(registry)
     sid = schema_id_column(F.col(schema_source), registry)
     text = R.decoded_text(F.col("content"))
     fmt = F.col("file_format")
@@ -215,26 +253,7 @@ def validate_files(files: DataFrame, registry: dict[str, RecordSchema], schema_s
     )
     df = materialize(df.withColumn("file_error", file_error))
 
-    sid_col = F.col("schema_id")
-    json_errs = F.transform(
-        F.col("_maps"), lambda m: _switch(sid_col, {k: json_record_errors(m, f) for k, f in by_group.items()})
-    )
-    json_conf = F.transform(
-        F.col("_maps"), lambda m: _switch(sid_col, {k: _to_json(json_conform(m, f)) for k, f in by_group.items()})
-    )
-    # The header rides along each row through zip_with: a column referenced from inside a
-    # lambda body would be inlined there by the optimizer and re-parsed for every row.
-    hdr_each = F.array_repeat(F.col("_hdr"), F.size("_rows"))
-    csv_errs = F.zip_with(
-        F.col("_rows"),
-        hdr_each,
-        lambda r, h: _switch(sid_col, {k: csv_record_errors(h, r, f) for k, f in by_group.items()}),
-    )
-    csv_conf = F.zip_with(
-        F.col("_rows"),
-        hdr_each,
-        lambda r, h: _switch(sid_col, {k: _to_json(csv_conform(h, r, f)) for k, f in by_group.items()}),
-    )
+    json_errs, json_conf, csv_errs, csv_conf = _compiled(registry)
     ok = F.col("file_error").isNull()
     df = df.withColumn(
         "record_errors",

@@ -2,9 +2,9 @@
 
 Layout of a lake root (all Parquet, all append-only):
 
-``staged_typed/``  one row per typed staged file: lineage, counts and the Avro
-                   container (schema embedded) as a binary cell
-``staged_raw/``    one row per raw staged file: lineage and the untouched bytes
+``staged/``        one row per staged file: lineage and counts, plus for typed
+                   files the Avro container (schema embedded) and for raw files
+                   the untouched bytes, each as a binary cell
 ``manifest/``      the load log, one row per staged name, written after the data
 ``file_report/``   per run, every listed file with its status and outcome
 ``route_report/``  per run and source, the typed/raw decision and its reason
@@ -40,8 +40,7 @@ from lakehold.sources import records as R
 API_SOURCE = "immigration_rates"
 
 TABLES = (
-    "staged_typed",
-    "staged_raw",
+    "staged",
     "manifest",
     "file_report",
     "route_report",
@@ -108,6 +107,10 @@ class Lake:
 
     def read(self, table: str, attempts: list[str] | None = None) -> DataFrame | None:
         """Rows of committed attempts only (partition-pruned on ``attempt``)."""
+        kind = {"staged_typed": "typed", "staged_raw": "raw"}.get(table)
+        if kind is not None:
+            df = self.read("staged", attempts)
+            return None if df is None else df.filter(F.col("kind") == kind)
         if attempts is None:
             log = self.committed_promotions() if table in ("archive",) else self.committed_runs()
             attempts = [a for _, a in log]
@@ -190,11 +193,29 @@ def _route_by_source(validated_direct: DataFrame, new_files: DataFrame, registry
     ).withColumn("n_invalid", F.when(has_schema, F.col("n_invalid")).otherwise(F.lit(0).cast("bigint")))
 
 
-def stage_run(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed", codec: str = "null") -> str:
+STAGED_SCHEMA = (
+    "staged_name string, kind string, source string, file_format string, stem string, version_ts timestamp, "
+    "key_ts timestamp, origin string, scan_id int, n_records bigint, n_bytes bigint, fallback_reason string, "
+    "response_id bigint, sha256 string, fields_json string, avro binary, content binary"
+)
+STAGED_COLUMNS = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
+
+
+def _staged_frame(df: DataFrame) -> DataFrame:
+    """Project onto the staged table's columns, filling the ones a kind doesn't have with nulls."""
+    types = dict(c.split() for c in STAGED_SCHEMA.split(", "))
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in STAGED_COLUMNS])
+
+
+def stage_run(
+    lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed", codec: str = "null", api: bool = True
+) -> str:
     """Stage one landing scan; returns the committed attempt id.
 
     ``mode="typed"`` validates schema-bound sources and sends a whole source raw
     when any of its new direct files fails; ``mode="raw"`` stores every file raw.
+    ``api`` also stages the portal's resources in this run (their logs carry no
+    scan, so one staging per load is enough; staged names are never staged again).
     """
     spark = lake.spark
     attempt = uuid.uuid4().hex
@@ -217,10 +238,23 @@ def stage_run(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed",
     else:
         validated = None
     vd = validated if validated is not None else _empty(spark, "top_source string, valid boolean")
-    routes = _route_by_source(vd, new_files, registry, mode)
-    routes_b = broadcast_if_small(routes.select("top_source", "route", "reason"))
-
-    decided = new_files.join(routes_b, "top_source", "left")
+    routes = _route_by_source(vd, new_files, registry, mode).persist()
+    # One verdict per source reaches the driver and comes back as literals: no join on
+    # the (possibly skewed) source key.
+    verdicts = {r.top_source: (r.route, r.reason) for r in routes.select("top_source", "route", "reason").collect()}
+    route_col = F.lit("raw")
+    reason_col = F.lit(None).cast("string")
+    typed_sources = sorted(k for k, (r, _) in verdicts.items() if r == "typed")
+    by_reason: dict = {}
+    for k, (r, why) in verdicts.items():
+        if r == "raw":
+            by_reason.setdefault(why, []).append(k)
+    if typed_sources:
+        route_col = F.when(F.col("top_source").isin(typed_sources), "typed").otherwise("raw")
+    for why, srcs in sorted(by_reason.items(), key=lambda x: str(x[0])):
+        reason_col = F.when(F.col("top_source").isin(sorted(srcs)), F.lit(why)).otherwise(reason_col)
+
+    decided = new_files.withColumn("route", route_col).withColumn("reason", reason_col)
     outcome = (
         F.when((F.col("route") == "typed") & F.col("is_direct") & F.col("keep_typed"), "typed")
         .when((F.col("route") == "typed") & F.col("is_direct"), "dropped")
@@ -231,7 +265,8 @@ def stage_run(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed",
     decided = decided.withColumn("outcome", outcome).persist()
 
     # Typed files: conformed records, encoded as Avro with the source schema embedded.
-    reg = broadcast_if_small(registry_frame(spark, registry).select("source", "schema_json", "fields_json"))
+    # The registry is bounded by MAX_REGISTRY_ROWS (checked when it was loaded).
+    reg = F.broadcast(registry_frame(spark, registry).select("source", "schema_json", "fields_json"))
     if validated is not None:
         typed = (
             validated.join(decided.filter(F.col("outcome") == "typed").select("path"), "path", "left_semi")
@@ -280,17 +315,15 @@ def stage_run(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed",
         "content",
     )
 
-    api_typed, api_raw, api_report = _stage_api(lake, inputs, prior, scan_id, mode)
+    api_typed, api_raw, api_report = _stage_api(lake, inputs, prior, scan_id, mode) if api else (None, None, None)
 
     part = ["scan_id", "attempt"]
     with_attempt = F.lit(attempt)
-    if typed_rows is not None:
-        lake.append(typed_rows.withColumn("attempt", with_attempt), "staged_typed", part)
-    if api_typed is not None:
-        lake.append(api_typed.withColumn("attempt", with_attempt), "staged_typed", part)
-    lake.append(raw_rows.withColumn("attempt", with_attempt), "staged_raw", part)
-    if api_raw is not None:
-        lake.append(api_raw.withColumn("attempt", with_attempt), "staged_raw", part)
+    staged = _staged_frame(raw_rows.withColumn("kind", F.lit("raw")))
+    for extra, kind in ((typed_rows, "typed"), (api_typed, "typed"), (api_raw, "raw")):
+        if extra is not None:
+            staged = staged.unionByName(_staged_frame(extra.withColumn("kind", F.lit(kind))))
+    lake.append(staged.withColumn("attempt", with_attempt), "staged", part)
 
     report = classified.join(decided.select("path", "outcome"), "path", "left").select(
         F.lit(scan_id).cast("int").alias("scan_id"),
@@ -333,30 +366,12 @@ def stage_run(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed",
             part,
         )
 
-    # The manifest is written last: only then does the run's data exist for readers.
-    staged = lake.spark.read.parquet(lake.path("staged_typed")) if lake.exists("staged_typed") else None
-    pieces = []
-    if staged is not None:
-        pieces.append(
-            staged.filter(F.col("attempt") == attempt).select(
-                *[c for c in MANIFEST_COLUMNS if c not in ("scan_id", "kind")], "scan_id"
-            ).withColumn("kind", F.lit("typed"))
-        )
-    rawt = lake.spark.read.parquet(lake.path("staged_raw")) if lake.exists("staged_raw") else None
-    if rawt is not None:
-        pieces.append(
-            rawt.filter(F.col("attempt") == attempt).select(
-                *[c for c in MANIFEST_COLUMNS if c not in ("scan_id", "kind")], "scan_id"
-            ).withColumn("kind", F.lit("raw"))
-        )
-    if pieces:
-        manifest = pieces[0]
-        for p in pieces[1:]:
-            manifest = manifest.unionByName(p)
-        lake.append(manifest.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
+    # The manifest is written last, from what was actually stored.
+    stored = lake.spark.read.parquet(lake.path("staged")).filter(F.col("attempt") == attempt)
+    lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
 
     lake.commit("runs", scan_id, attempt)
-    for df in (classified, decided, validated):
+    for df in (classified, decided, validated, routes):
         if df is not None:
             df.unpersist()
     return attempt
@@ -519,12 +534,14 @@ def ingest(
     lake = Lake(spark, root)
     scans = sorted(r.scan_id for r in inputs.landing.select("scan_id").distinct().collect())
     steps = 0
+    api_pending = True
     for k in scans:
         runs = lake.committed_runs()
         if k not in {s for s, _ in runs}:
             if stop_after is not None and steps >= stop_after:
                 return lake
-            stage_run(lake, inputs, k, mode=mode)
+            stage_run(lake, inputs, k, mode=mode, api=api_pending)
+            api_pending = False
             steps += 1
         if promote:
             promoted = {s for s, _ in lake.committed_promotions()}

@@ -60,8 +60,14 @@ def json_elements(text: Column) -> Column:
 
 
 def variant_array(text: Column) -> Column:
-    """array<variant> of a document holding exactly one JSON array; null otherwise."""
-    return F.try_parse_json(text).try_cast("array<variant>")
+    """array<variant> of a document holding exactly one JSON array; null otherwise.
+
+    The variant parser stops after the first value, so text after the closing
+    bracket is rejected separately.
+    """
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    whole = bare.startswith("[") & bare.endswith("]")
+    return F.when(whole, F.try_parse_json(text).try_cast("array<variant>"))
 
 
 def json_objects(arr: Column) -> Column:
