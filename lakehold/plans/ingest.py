@@ -86,6 +86,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list[tuple[int, str]]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -94,10 +95,14 @@ class Lake:
         return hadoop_path_exists(self.spark, self.path(table))
 
     def _log(self, table: str) -> list[tuple[int, str]]:
-        if not self.exists(table):
-            return []
-        rows = self.spark.read.parquet(self.path(table)).select("scan_id", "attempt").collect()
-        return sorted((r.scan_id, r.attempt) for r in rows)
+        """A commit log (one row per commit, bounded by the number of runs), read once per Lake."""
+        if table not in self._logs:
+            if not self.exists(table):
+                self._logs[table] = []
+            else:
+                rows = self.spark.read.parquet(self.path(table)).select("scan_id", "attempt").collect()
+                self._logs[table] = sorted((r.scan_id, r.attempt) for r in rows)
+        return list(self._logs[table])
 
     def committed_runs(self) -> list[tuple[int, str]]:
         return self._log("runs")
@@ -121,11 +126,15 @@ class Lake:
     def append(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
 
-    def commit(self, table: str, scan_id: int, attempt: str) -> None:
-        row = self.spark.createDataFrame([(scan_id, attempt)], "scan_id int, attempt string").withColumn(
+    def commit(self, table: str, scan_id: int | list[int], attempt: str) -> None:
+        """Append the commit rows (one file, so the commit is all or nothing)."""
+        ids = scan_id if isinstance(scan_id, list) else [scan_id]
+        rows = self.spark.createDataFrame([(k, attempt) for k in ids], "scan_id int, attempt string").withColumn(
             "committed_at", F.current_timestamp()
         )
-        row.coalesce(1).write.mode("append").parquet(self.path(table))
+        rows.coalesce(1).write.mode("append").parquet(self.path(table))
+        if table in self._logs:
+            self._logs[table] = sorted(self._logs[table] + [(k, attempt) for k in ids])
 
 
 # ---------------------------------------------------------------- staging
@@ -451,8 +460,12 @@ def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id:
 # ---------------------------------------------------------------- promotion
 
 
-def promote_run(lake: Lake, scan_id: int, run_attempts: list[str]) -> str:
-    """Promote the files staged by one committed run into the archive; returns the attempt."""
+def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -> str:
+    """Promote the files staged by committed runs into the archive; returns the attempt.
+
+    Several pending runs are promoted in one job; each row keeps the run that
+    staged it as ``load_seq``, so the result equals promoting them one by one.
+    """
     attempt = uuid.uuid4().hex
     pieces = []
     typed = lake.read("staged_typed", run_attempts)
@@ -469,6 +482,7 @@ def promote_run(lake: Lake, scan_id: int, run_attempts: list[str]) -> str:
                 F.encode(A.decode_json_array(F.col("avro")), "UTF-8").alias("data_file"),
                 A.embedded_fields(F.col("avro")).alias("metadata_schema"),
                 "staged_name",
+                "scan_id",
             )
         )
     raw = lake.read("staged_raw", run_attempts)
@@ -485,13 +499,16 @@ def promote_run(lake: Lake, scan_id: int, run_attempts: list[str]) -> str:
                 F.col("content").alias("data_file"),
                 F.lit(None).cast("string").alias("metadata_schema"),
                 "staged_name",
+                "scan_id",
             )
         )
     if pieces:
         rows = pieces[0]
         for p in pieces[1:]:
             rows = rows.unionByName(p)
-        rows = rows.withColumn("load_seq", F.lit(scan_id).cast("int")).withColumn("attempt", F.lit(attempt))
+        rows = rows.withColumn("load_seq", F.col("scan_id").cast("int")).drop("scan_id").withColumn(
+            "attempt", F.lit(attempt)
+        )
         lake.append(rows, "archive", ["source"])
     lake.commit("promotions", scan_id, attempt)
     return attempt
@@ -536,19 +553,16 @@ def ingest(
     steps = 0
     api_pending = True
     for k in scans:
-        runs = lake.committed_runs()
-        if k not in {s for s, _ in runs}:
+        if k not in {s for s, _ in lake.committed_runs()}:
             if stop_after is not None and steps >= stop_after:
                 return lake
             stage_run(lake, inputs, k, mode=mode, api=api_pending)
             api_pending = False
             steps += 1
-        if promote:
-            promoted = {s for s, _ in lake.committed_promotions()}
-            if k not in promoted:
-                if stop_after is not None and steps >= stop_after:
-                    return lake
-                run_attempts = [a for s, a in lake.committed_runs() if s == k]
-                promote_run(lake, k, run_attempts)
-                steps += 1
+    if promote:
+        promoted = {s for s, _ in lake.committed_promotions()}
+        pending = sorted({s for s, _ in lake.committed_runs()} - promoted)
+        if pending and not (stop_after is not None and steps >= stop_after):
+            attempts = [a for s, a in lake.committed_runs() if s in pending]
+            promote_run(lake, pending, attempts)
     return lake
