@@ -97,11 +97,9 @@ def build_staged_name(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _api_names(spark, d) -> DataFrame:
-    used = C.used_responses(_t(spark, d, "catalogue_pages"), _t(spark, d, "api_responses")).filter(
-        F.col("stem").isNotNull()
-    )
-    src = F.lit(API_SOURCE)
-    return used.select(F.explode(F.array(L.api_typed_name(src, F.col("stem")), L.api_raw_name(src, F.col("stem")))).alias("staged_name"))
+    """API names staged by the typed load (typed, or raw on fallback) and by the raw load."""
+    names = [_manifest(_lake(spark, d, mode)).filter(_is_api()).select("staged_name") for mode in ("typed", "raw")]
+    return names[0].unionByName(names[1])
 
 
 def parse_staged_name(spark: SparkSession, d: str) -> DataFrame:
