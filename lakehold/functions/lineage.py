@@ -21,6 +21,38 @@ from pyspark.sql import functions as F
 NAME_SEP = "%"
 KEY_SEP = "$"
 
+# Reference SQL (DuckDB, tables as views) for lineage, stamps and names over landing_files.
+FILE_LINEAGE_SQL = """
+WITH p AS (SELECT DISTINCT path, string_split(path, '/') AS segs FROM landing_files)
+SELECT path, segs[-2] AS source, segs[1] AS top_source, segs[-1] AS file_name,
+       split_part(segs[-1], '.', 1) AS stem,
+       CASE WHEN contains(segs[-1], '.') THEN string_split(segs[-1], '.')[-1] ELSE '' END AS file_format
+FROM p
+"""
+
+VERSION_STAMP_SQL = """
+SELECT DISTINCT modified_at, date_trunc('second', modified_at) AS version_ts,
+       strftime(modified_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS date_part,
+       strftime(modified_at AT TIME ZONE 'UTC', '%H-%M-%S') AS time_part
+FROM landing_files
+"""
+
+STAGED_NAMES_SQL = """
+WITH p AS (
+  SELECT DISTINCT path, modified_at, string_split(path, '/') AS segs,
+         strftime(modified_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS d,
+         strftime(modified_at AT TIME ZONE 'UTC', '%H-%M-%S') AS h
+  FROM landing_files),
+q AS (
+  SELECT *, split_part(segs[-1], '.', 1) AS stem,
+         CASE WHEN contains(segs[-1], '.') THEN string_split(segs[-1], '.')[-1] ELSE '' END AS fmt
+  FROM p)
+SELECT path, modified_at,
+       CASE WHEN len(segs) = 2 THEN concat_ws('%', segs[1], fmt, stem, d, h) || '.avro' END AS typed_name,
+       concat_ws('%', segs[-2], stem, d, h) || CASE WHEN fmt = '' THEN '' ELSE '.' || fmt END AS raw_name
+FROM q
+"""
+
 
 def path_segments(path: Column) -> Column:
     return F.split(path, "/")

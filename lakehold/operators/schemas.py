@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 # The registry is broadcast and compiled into expressions; refuse anything larger.
 MAX_REGISTRY_ROWS = 10_000
 
+# Reference SQL (DuckDB, tables as views) for binding schemas to landing paths.
+SCHEMA_BINDING_SQL = """
+WITH p AS (SELECT DISTINCT path, split_part(path, '/', 1) AS source FROM landing_files)
+SELECT p.path, p.source, s.source IS NOT NULL AS has_schema, s.declared_format,
+       json_array_length(json_extract(s.schema_json, '$.fields'))::BIGINT AS n_fields
+FROM p LEFT JOIN source_schemas s ON s.source = p.source
+"""
+
 PRIMITIVES = ("string", "int", "long", "float", "double", "boolean", "bytes", "null")
 
 

@@ -17,6 +17,46 @@ from lakehold.sources import records as R
 
 TABLES = ("landing_files", "source_schemas", "catalogue_pages", "api_responses")
 
+# Reference SQL (DuckDB, tables as views) for the listing jobs below.
+FILE_MANIFEST_SQL = """
+SELECT DISTINCT scan_id, path, split_part(path, '/', 1) AS source, split_part(path, '/', 2) AS file_name,
+       modified_at, n_bytes
+FROM landing_files
+WHERE len(string_split(path, '/')) = 2
+"""
+
+BINARY_VERSIONS_SQL = """
+SELECT path, string_split(path, '/')[-2] AS source, string_split(path, '/')[-1] AS file_name, modified_at,
+       any_value(n_bytes) AS n_bytes, sha256(content) AS file_sha256, any_value(content) AS content
+FROM landing_files
+GROUP BY path, modified_at, sha256(content)
+"""
+
+SOURCES_PER_SCAN_SQL = """
+SELECT scan_id, split_part(path, '/', 1) AS source, count(DISTINCT path) AS n_files
+FROM landing_files GROUP BY 1, 2
+UNION ALL
+SELECT DISTINCT scan_id, 'immigration_rates' AS source, 0 AS n_files FROM landing_files
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH scans AS (SELECT scan_id, max(scanned_at) AS scanned_at FROM landing_files GROUP BY 1),
+     firsts AS (SELECT path, min(scan_id) AS scan_id FROM landing_files GROUP BY 1),
+     rows AS (SELECT DISTINCT path, scan_id, modified_at FROM landing_files)
+SELECT f.path, f.scan_id, r.modified_at, s.scanned_at AS previous_scan_at,
+       floor((epoch_us(s.scanned_at) - epoch_us(r.modified_at)) / 1000000)::BIGINT AS lag_seconds
+FROM firsts f JOIN rows r USING (path, scan_id) JOIN scans s ON s.scan_id = f.scan_id - 1
+WHERE f.scan_id >= 2 AND r.modified_at < s.scanned_at
+"""
+
+CONTENT_DUPLICATES_SQL = """
+WITH v AS (SELECT DISTINCT path, modified_at, sha256(content) AS file_sha256 FROM landing_files)
+SELECT path, modified_at, file_sha256,
+       row_number() OVER w AS version_no,
+       coalesce(lag(file_sha256) OVER w = file_sha256, false) AS same_as_previous
+FROM v WINDOW w AS (PARTITION BY path ORDER BY modified_at, file_sha256)
+"""
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
