@@ -514,15 +514,19 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
     return attempt
 
 
-def read_archive(lake: Lake) -> DataFrame | None:
+def read_archive(lake: Lake, where=None) -> DataFrame | None:
     """The archive as one row per row_key: a key promoted again keeps its latest whole row.
 
     Only the narrow keys are aggregated to find repeated keys; the payload rows
     are then filtered against that (normally tiny) set without a payload shuffle.
+    ``where`` (a predicate on source/format/stem columns, which are part of the key)
+    is applied before the dedupe, so source partitions are pruned on both sides.
     """
     a = lake.read("archive")
     if a is None:
         return None
+    if where is not None:
+        a = a.filter(where)
     order = F.struct(F.col("load_seq"), F.col("staged_name"))
     dups = (
         a.groupBy("row_key")

@@ -32,6 +32,18 @@ PORTAL_SQL_BASE = (
 INCOME_POPULATION = "Població"
 INCOME_INDEX = "Índex RFD Ciutat = 100"
 
+# Feed families, by source-name prefix.
+LISTING_PREFIX = "listings-"
+INCOME_PREFIX = "income-"
+
+
+def listing_sources():
+    return F.col("source").startswith(LISTING_PREFIX)
+
+
+def income_sources():
+    return F.col("source").startswith(INCOME_PREFIX)
+
 ARCHIVE_COLUMNS = [
     "row_key",
     "source",
@@ -376,8 +388,8 @@ def pack_records_json(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- archive
 
 
-def _archive(spark, d) -> DataFrame:
-    a = read_archive(_lake(spark, d))
+def _archive(spark, d, where=None) -> DataFrame:
+    a = read_archive(_lake(spark, d), where)
     if a is None:
         return _empty(
             spark,
@@ -446,7 +458,8 @@ def scan_archive_cells(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lookup_archive(spark: SparkSession, d: str, source: str, file_format: str) -> DataFrame:
-    return AR.lookup(_archive(spark, d), source=source, file_format=file_format).select(
+    where = (F.col("source") == source) & (F.col("file_format") == file_format)
+    return AR.lookup(_archive(spark, d, where), source=source, file_format=file_format).select(
         "row_key", "stem", "version_ts", "kind"
     )
 
@@ -473,19 +486,19 @@ def archive_lifecycle(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_records(spark: SparkSession, d: str) -> DataFrame:
-    return AN.listing_records(_archive(spark, d)).drop("_version_ts")
+    return AN.listing_records(_archive(spark, d, listing_sources())).drop("_version_ts")
 
 
 def listing_latest_state(spark: SparkSession, d: str) -> DataFrame:
-    return AN.listing_latest_state(AN.listing_records(_archive(spark, d)))
+    return AN.listing_latest_state(AN.listing_records(_archive(spark, d, listing_sources())))
 
 
 def listing_price_history(spark: SparkSession, d: str) -> DataFrame:
-    return AN.listing_price_history(AN.listing_records(_archive(spark, d)))
+    return AN.listing_price_history(AN.listing_records(_archive(spark, d, listing_sources())))
 
 
 def income_by_neighbourhood(spark: SparkSession, d: str) -> DataFrame:
-    return AN.income_by_neighbourhood(_archive(spark, d), INCOME_POPULATION, INCOME_INDEX)
+    return AN.income_by_neighbourhood(_archive(spark, d, income_sources()), INCOME_POPULATION, INCOME_INDEX)
 
 
 def neighbourhood_reconciliation(spark: SparkSession, d: str) -> DataFrame:
@@ -500,11 +513,11 @@ def neighbourhood_name_groups(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_listings(spark: SparkSession, d: str) -> DataFrame:
-    return AN.approx_distinct_listings(AN.listing_records(_archive(spark, d)))
+    return AN.approx_distinct_listings(AN.listing_records(_archive(spark, d, listing_sources())))
 
 
 def approx_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    return AN.approx_price_quantiles(AN.listing_records(_archive(spark, d)))
+    return AN.approx_price_quantiles(AN.listing_records(_archive(spark, d, listing_sources())))
 
 
 def price_income_immigration(spark: SparkSession, d: str) -> DataFrame:
