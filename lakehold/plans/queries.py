@@ -528,3 +528,23 @@ def price_income_immigration(spark: SparkSession, d: str) -> DataFrame:
         AN.income_by_neighbourhood(a, INCOME_POPULATION, INCOME_INDEX),
         AN.immigration_by_neighbourhood(used),
     )
+
+
+def scan_parquet(spark: SparkSession, d: str, table: str = "landing_files", n: int = 20) -> DataFrame:
+    """Preview a Parquet table: its first ``n`` rows by key (the preview is the feature)."""
+    df = _t(spark, d, table)
+    keys = [c for c in ("path", "scan_id", "source", "page_id", "response_id") if c in df.columns]
+    cols = [c for c in df.columns if c != "content"]
+    return df.select(*cols).orderBy(*keys).limit(n)
+
+
+def convert_files_parquet(spark: SparkSession, d: str, scan_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Export every source's csv/json files of a scan (default: the latest) to Parquet, one output per stem."""
+    from lakehold.operators.export import ExportWriter
+
+    landing = _t(spark, d, "landing_files")
+    if scan_id is None:
+        scan_id = landing.agg(F.max("scan_id")).collect()[0][0]
+    writer = ExportWriter(spark, out_dir or _fresh_dir(spark, "file-parquet"))
+    writer.export(landing, FL.infer_types(landing, scan_id), scan_id)
+    return writer.summary()

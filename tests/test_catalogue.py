@@ -58,3 +58,23 @@ def test_usable_responses(spark):
     blob = spark.createDataFrame([(got["a"][2],)], "r array<string>").select(C.json_lines_blob("r").alias("b")).collect()[0].b
     lines = bytes(blob).decode("utf-8").split("\n")
     assert lines[-1] == "" and [json.loads(x) for x in lines[:-1]] == [{"_id": 1, "Any": "2015"}, {"_id": 2.0}]
+
+
+def test_fetch_from_files(spark, tmp_root):
+    import os
+
+    from lakehold.sources.portal_fetch import fetch_responses
+
+    # Made-up resource bodies served from local files; one resource is missing.
+    path = os.path.join(tmp_root, "r1.json")
+    with open(path, "w") as fh:
+        fh.write(json.dumps({"result": {"records": [{"_id": 1}]}}))
+    res = spark.createDataFrame(
+        [(1, "r1", "file://" + path), (2, "r2", "file://" + os.path.join(tmp_root, "missing.json"))],
+        "response_id bigint, resource_id string, url string",
+    )
+    got = {r.resource_id: r for r in fetch_responses(res, timeout=5, parallelism=2).collect()}
+    assert got["r1"].http_status == 200 and json.loads(got["r1"].body)["result"]["records"] == [{"_id": 1}]
+    assert got["r2"].http_status is None and got["r2"].error is not None
+    usable = {r.resource_id: r.usable for r in C.classify_responses(fetch_responses(res, timeout=5)).collect()}
+    assert usable == {"r1": True, "r2": False}
