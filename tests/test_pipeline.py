@@ -103,3 +103,71 @@ def test_raw_mode_matches_bruteforce(spark, small_dir, tmp_root):
     got = lake.read("staged_raw").filter(F.col("version_ts").isNotNull())
     got = sorted((r.staged_name, r.source, r.n_bytes, r.sha256, r.scan_id) for r in got.collect())
     assert got == sorted((w[0], w[1], w[6], w[7], w[5]) for w in raw)
+
+
+def _listings(lake):
+    from lakehold.operators import analytics as AN
+
+    return AN.listing_records(read_archive(lake, F.col("source").startswith("listings-")))
+
+
+def test_price_model_held_out_accuracy(loaded):
+    from lakehold.operators.model import predict_price_by_area
+
+    d, _, lake = loaded
+    lst = _listings(lake)
+    pred = predict_price_by_area(lst, cutoff="2024-06-01").collect()
+    seen = {r.source for r in lst.filter("snapshot_date < date'2024-06-01'").select("source").distinct().collect()}
+    by_row = {(r.staged_name, r.record_pos): r.source for r in lst.select("staged_name", "record_pos", "source").collect()}
+    covered = sum(1 for r in pred if by_row[(r.staged_name, r.record_pos)] in seen)
+    if len(pred) < 50 or covered < len(pred) / 2:
+        pytest.skip("most held-out listings come from feeds with no earlier snapshots in this folder")
+    errs = sorted(abs(r.predicted - r.actual) / r.actual for r in pred)
+    assert errs[len(errs) // 2] <= 0.15
+    assert all(r.predicted > 0 and r.predicted == r.predicted and r.predicted != float("inf") for r in pred)
+
+
+def test_sketches_within_bounds(loaded):
+    from lakehold.operators import analytics as AN
+
+    _, _, lake = loaded
+    lst = _listings(lake).cache()
+    exact = {
+        (r.source, r.month): r.n
+        for r in lst.filter("snapshot_date is not null and propertyCode is not null")
+        .groupBy("source", F.trunc("snapshot_date", "month").alias("month"))
+        .agg(F.countDistinct("propertyCode").alias("n"))
+        .collect()
+    }
+    approx = {(r.source, r.month): r.approx_properties for r in AN.approx_distinct_listings(lst).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    values = {}
+    for r in lst.filter("priceByArea is not null and operation is not null").select("source", "operation", "priceByArea").collect():
+        values.setdefault((r.source, r.operation), []).append(r.priceByArea)
+    for r in AN.approx_price_quantiles(lst).collect():
+        v = sorted(values[(r.source, r.operation)])
+        assert r.n == len(v)
+        for q, got in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(k - q * len(v)) for k in ranks) <= max(1, 0.01 * len(v)) + 1
+
+
+def test_latest_state_matches_bruteforce(loaded):
+    from lakehold.operators import analytics as AN
+
+    _, _, lake = loaded
+    lst = _listings(lake)
+    rows = lst.filter("snapshot_date is not null and propertyCode is not null").collect()
+    best, count = {}, {}
+    for r in rows:
+        k = (r.source, r.propertyCode)
+        order = (r.snapshot_date, r._version_ts, r.staged_name, r.record_pos)
+        count[k] = count.get(k, 0) + 1
+        if k not in best or order > best[k][0]:
+            best[k] = (order, r)
+    got = {(r.source, r.propertyCode): r for r in AN.listing_latest_state(lst).collect()}
+    assert got.keys() == best.keys()
+    for k, (_, r) in best.items():
+        g = got[k]
+        assert (g.snapshot_date, g.price, g.operation, g.n_appearances) == (r.snapshot_date, r.price, r.operation, count[k])
