@@ -30,8 +30,6 @@ from lakehold.sources import records as R
 
 ERROR_TYPE = "array<struct<error:string,field:string>>"
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 
 def _err(kind: str, field: Column | str | None) -> Column:
     f = F.lit(field) if isinstance(field, str) or field is None else field
@@ -296,18 +294,6 @@ def error_rows(validated: DataFrame, keys: list[str]) -> DataFrame:
     return per_record.unionByName(per_file)
 
 
-def validate_json_records(records: DataFrame, schema: RecordSchema, record_col: str = "record") -> DataFrame:
-    """Validate rows holding one JSON record each (variant object) against one schema.
-
-    Adds ``errors`` and ``record_json`` (conformed, null when the record fails).
-    """
-    m = F.col(record_col).try_cast("map<string,variant>")
-    errs = F.when(m.isNull(), F.array(_err("bad_type", None))).otherwise(json_record_errors(m, schema.fields))
-    return records.withColumn("errors", errs).withColumn(
-        "record_json", F.when(F.size("errors") == 0, _to_json(json_conform(m, schema.fields)))
-    )
-
-
 def validate_record_texts(texts: Column, schema: RecordSchema) -> Column:
     """Validate an array of JSON record texts in place: struct(errors, n_bad, records_json).
 

@@ -148,6 +148,11 @@ def scan_json_array(spark: SparkSession, d: str) -> DataFrame:
     return FL.json_array_records(_t(spark, d, "landing_files"))
 
 
+def scan_json_failures(spark: SparkSession, d: str) -> DataFrame:
+    """The ``.json`` versions that are not UTF-8 or not one JSON array, with the reason."""
+    return FL.json_parse_failures(_t(spark, d, "landing_files"))
+
+
 def scan_csv_header(spark: SparkSession, d: str) -> DataFrame:
     return FL.csv_cells(_t(spark, d, "landing_files"))
 

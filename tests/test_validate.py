@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakehold.operators import validate as V
 from lakehold.operators.schemas import parse_schema
