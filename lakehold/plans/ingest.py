@@ -7,7 +7,6 @@ Layout of a lake root (all Parquet, all append-only):
                    the untouched bytes, each as a binary cell
 ``manifest/``      the load log, one row per staged name, written after the data
 ``file_report/``   per run, every listed file with its status and outcome
-``route_report/``  per run and source, the typed/raw decision and its reason
 ``api_report/``    per run, every catalogued resource and why it was (not) staged
 ``quarantine/``    per run, every record or file that broke its source schema
 ``runs/``          the commit log of staging runs (one tiny file per commit)
@@ -43,7 +42,6 @@ TABLES = (
     "staged",
     "manifest",
     "file_report",
-    "route_report",
     "api_report",
     "quarantine",
     "runs",
@@ -334,36 +332,38 @@ def stage_run(
             staged = staged.unionByName(_staged_frame(extra.withColumn("kind", F.lit(kind))))
     lake.append(staged.withColumn("attempt", with_attempt), "staged", part)
 
-    report = classified.join(decided.select("path", "outcome"), "path", "left").select(
-        F.lit(scan_id).cast("int").alias("scan_id"),
-        "path",
-        "source",
-        "top_source",
-        "is_direct",
-        "stem",
-        "file_format",
-        "version_ts",
-        "status",
-        "outcome",
-        F.when(F.col("outcome") == "typed", F.col("typed_name"))
-        .when(F.col("outcome") == "raw", F.col("raw_name"))
-        .alias("staged_name"),
-        "identity_size",
-        "identity_first",
+    # Per listed file: status, outcome, and for new files the source's route (the
+    # per-source route report is an aggregate of this table, see ``route_report``).
+    validity = (
+        validated.select("path", F.col("valid").alias("file_valid")) if validated is not None
+        else _empty(spark, "path string, file_valid boolean")
     )
-    lake.append(report.withColumn("attempt", with_attempt), "file_report", part)
-    lake.append(
-        routes.select(
+    report = (
+        classified.join(decided.select("path", "outcome", "route", "reason"), "path", "left")
+        .join(validity, "path", "left")
+        .select(
             F.lit(scan_id).cast("int").alias("scan_id"),
-            F.col("top_source").alias("source"),
-            "n_new_files",
+            "path",
+            "source",
+            "top_source",
+            "is_direct",
+            "stem",
+            "file_format",
+            "version_ts",
+            "status",
+            "outcome",
+            F.when(F.col("outcome") == "typed", F.col("typed_name"))
+            .when(F.col("outcome") == "raw", F.col("raw_name"))
+            .alias("staged_name"),
+            "identity_size",
+            "identity_first",
             "route",
             "reason",
-            "n_invalid",
-        ).withColumn("attempt", with_attempt),
-        "route_report",
-        part,
+            "file_valid",
+            has_schema.alias("has_schema"),
+        )
     )
+    lake.append(report.withColumn("attempt", with_attempt), "file_report", part)
     if api_report is not None:
         lake.append(api_report.withColumn("scan_id", F.lit(scan_id)).withColumn("attempt", with_attempt), "api_report", part)
     if quarantine is not None:
@@ -514,6 +514,22 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
     return attempt
 
 
+def route_report(lake: Lake) -> DataFrame | None:
+    """Per run and source with new files: new direct files, route, reason and invalid files."""
+    r = lake.read("file_report")
+    if r is None:
+        return None
+    new = r.filter(F.col("status") == "new")
+    return new.groupBy("scan_id", F.col("top_source").alias("source")).agg(
+        F.sum(F.col("is_direct").cast("int")).cast("bigint").alias("n_new_files"),
+        F.first("route", ignorenulls=True).alias("route"),
+        F.first("reason", ignorenulls=True).alias("reason"),
+        F.sum(F.when(F.col("has_schema") & ~F.coalesce(F.col("file_valid"), F.lit(True)), 1).otherwise(0))
+        .cast("bigint")
+        .alias("n_invalid"),
+    )
+
+
 def read_archive(lake: Lake, where=None) -> DataFrame | None:
     """The archive as one row per row_key: a key promoted again keeps its latest whole row.
 

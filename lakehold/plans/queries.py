@@ -17,7 +17,7 @@ from lakehold.operators import analytics as AN
 from lakehold.operators import archive as AR
 from lakehold.operators import files as FL
 from lakehold.operators.schemas import bind_source_schema as _bind, load_registry
-from lakehold.plans.ingest import API_SOURCE, Lake, read_archive
+from lakehold.plans.ingest import API_SOURCE, Lake, read_archive, route_report
 from lakehold.plans.session import loaded_lake, work_root
 from lakehold.sources import avro as A
 from lakehold.sources import catalogue as C
@@ -331,7 +331,7 @@ def first_version_wins(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fallback_to_raw(spark: SparkSession, d: str) -> DataFrame:
-    r = _lake(spark, d).read("route_report")
+    r = route_report(_lake(spark, d))
     return r.select("scan_id", "source", "n_new_files", "route", "reason", "n_invalid")
 
 

@@ -55,4 +55,11 @@ def load_inputs(spark: SparkSession, data_dir: str) -> LoadInputs:
 
 def loaded_lake(spark: SparkSession, data_dir: str, mode: str = "typed") -> Lake:
     """Run (or resume; a finished load is a no-op) the load of a data folder and return its lake."""
-    return ingest(spark, lake_root(spark, data_dir, mode), load_inputs(spark, data_dir), mode=mode)
+    root = lake_root(spark, data_dir, mode)
+    lake = Lake(spark, root)
+    scans = {r.scan_id for r in read_table(spark, data_dir, "landing_files").select("scan_id").distinct().collect()}
+    staged = {s for s, _ in lake.committed_runs()}
+    promoted = {s for s, _ in lake.committed_promotions()}
+    if scans and scans <= staged and scans <= promoted:
+        return lake
+    return ingest(spark, root, load_inputs(spark, data_dir), mode=mode)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators.schemas import load_registry
-from lakehold.plans.ingest import LoadInputs, ingest, read_archive
+from lakehold.plans.ingest import LoadInputs, ingest, read_archive, route_report
 from lakehold.sources.landing import read_table
 from tests import bruteforce as B
 
@@ -58,7 +58,7 @@ def test_raw_fallback_matches_bruteforce(loaded):
     got = lake.read("staged_raw").filter(F.col("version_ts").isNotNull())
     got = sorted((r.staged_name, r.source, r.n_bytes, r.sha256, r.scan_id) for r in got.collect())
     assert got == sorted((w[0], w[1], w[6], w[7], w[5]) for w in raw)
-    rr = lake.read("route_report").collect()
+    rr = route_report(lake).collect()
     assert sorted((r.scan_id, r.source, r.n_new_files, r.route, r.n_invalid) for r in rr) == sorted(routes)
 
 
