@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakehold.config import BROADCAST_MAX_ROWS, broadcast_if_small, hadoop_path_exists
+from lakehold.config import BROADCAST_MAX_ROWS, broadcast_if_small, hadoop_path_exists, work_root
 from lakehold.functions import lineage as L
 from lakehold.operators import validate as V
 from lakehold.operators.schemas import RecordSchema, registry_frame
@@ -241,7 +241,14 @@ def stage_run(
     has_schema = F.col("top_source").isin(list(registry)) if registry else F.lit(False)
     if mode == "typed":
         direct = new_files.filter(F.col("is_direct") & has_schema)
-        validated = V.validate_files(direct, registry, schema_source="top_source").persist()
+        checked = V.validate_files(direct, registry, schema_source="top_source")
+        # Checkpoint the (content-free) result: it cuts the lineage holding the generated
+        # check expressions, so the later jobs of the run neither recompute nor re-ship them.
+        validated = checked.select(
+            "path", "modified_at", "top_source", "source", "file_format", "stem", "version_ts", "typed_name",
+            "valid", "first_error", "file_error", "n_records", "record_errors", "records_json",
+            R.sha256_hex(F.col("content")).alias("file_sha256"),
+        ).checkpoint()
     else:
         validated = None
     vd = validated if validated is not None else _empty(spark, "top_source string, valid boolean")
@@ -296,10 +303,7 @@ def stage_run(
             "fields_json",
             A.encode_container(F.col("schema_json"), F.col("records_json"), F.col("typed_name")).alias("avro"),
         )
-        quarantine = V.error_rows(
-            validated.withColumn("file_sha256", R.sha256_hex(F.col("content"))),
-            ["path", "modified_at", "file_sha256", "top_source"],
-        )
+        quarantine = V.error_rows(validated, ["path", "modified_at", "file_sha256", "top_source"])
     else:
         typed_rows = None
         quarantine = None
@@ -380,9 +384,8 @@ def stage_run(
     lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
 
     lake.commit("runs", scan_id, attempt)
-    for df in (classified, decided, validated, routes):
-        if df is not None:
-            df.unpersist()
+    for df in (classified, decided, routes):
+        df.unpersist()
     return attempt
 
 
@@ -569,6 +572,7 @@ def ingest(
     new commits (staging or promotion), which is how a stop is simulated.
     """
     lake = Lake(spark, root)
+    work_root(spark)  # runs checkpoint intermediate results; make sure there is a folder for them
     scans = sorted(r.scan_id for r in inputs.landing.select("scan_id").distinct().collect())
     steps = 0
     api_pending = True

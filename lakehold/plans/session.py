@@ -3,37 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
-from lakehold.config import checkpoint_dir
+from lakehold.config import work_root
 from lakehold.operators.schemas import load_registry
 from lakehold.plans.ingest import API_SOURCE, Lake, LoadInputs, ingest
 from lakehold.sources.landing import read_table
 
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
-
-    In local mode without one, a fresh folder is made and registered as the
-    checkpoint directory; on a cluster the setting is required.
-    """
-    found = checkpoint_dir(spark)
-    if found:
-        return found.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running loads")
-    key = sc.applicationId
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="lakehold-")
-        sc.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
-
-
 def lake_root(spark: SparkSession, data_dir: str, mode: str = "typed") -> str:
     """A lake folder per (application, input folder, mode) under the checkpoint folder."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
