@@ -56,8 +56,14 @@ def fetch_responses(
     return spread.mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def request_plan(resources: DataFrame, url_col: str = "url") -> DataFrame:
-    """Number the requests of a resource list (response ids must be unique per request log)."""
-    return resources.withColumn("response_id", F.monotonically_increasing_id()).select(
-        "response_id", "resource_id", F.col(url_col).alias("url")
+def request_plan(resources: DataFrame, batch: str, url_col: str = "url") -> DataFrame:
+    """Number the requests of one fetch batch with ids that survive task retries.
+
+    The id is a hash of (batch, resource, url), so a recomputed partition gives the
+    same ids; ``batch`` names the fetch run (for example its start time).
+    """
+    return resources.select(
+        F.xxhash64(F.lit(batch), F.col("resource_id"), F.col(url_col)).alias("response_id"),
+        "resource_id",
+        F.col(url_col).alias("url"),
     )
