@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,24 @@ def load_inputs(spark: SparkSession, data_dir: str) -> LoadInputs:
     )
 
 
+_LOAD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 def loaded_lake(spark: SparkSession, data_dir: str, mode: str = "typed") -> Lake:
-    """Run (or resume; a finished load is a no-op) the load of a data folder and return its lake."""
+    """Run (or resume; a finished load is a no-op) the load of a data folder and return its lake.
+
+    One load per lake root runs at a time in this process, so jobs started together
+    wait for the same load instead of committing the same run twice.
+    """
     root = lake_root(spark, data_dir, mode)
+    with _LOCKS_GUARD:
+        lock = _LOAD_LOCKS.setdefault(root, threading.Lock())
+    with lock:
+        return _load(spark, data_dir, mode, root)
+
+
+def _load(spark: SparkSession, data_dir: str, mode: str, root: str) -> Lake:
     lake = Lake(spark, root)
     scans = {r.scan_id for r in read_table(spark, data_dir, "landing_files").select("scan_id").distinct().collect()}
     staged = {s for s, _ in lake.committed_runs()}
