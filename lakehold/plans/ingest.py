@@ -221,7 +221,7 @@ def stage_run(
 
     ``mode="typed"`` validates schema-bound sources and sends a whole source raw
     when any of its new direct files fails; ``mode="raw"`` stores every file raw.
-    ``api`` also stages the portal's resources in this run (their logs carry no
+    ``codec`` compresses Avro blocks (``null`` or ``deflate``). ``api`` also stages the portal's resources in this run (their logs carry no
     scan, so one staging per load is enough; staged names are never staged again).
     """
     spark = lake.spark
@@ -301,7 +301,9 @@ def stage_run(
             F.lit(None).cast("string").alias("fallback_reason"),
             F.lit(None).cast("bigint").alias("response_id"),
             "fields_json",
-            A.encode_container(F.col("schema_json"), F.col("records_json"), F.col("typed_name")).alias("avro"),
+            A.encode_container(F.col("schema_json"), F.col("records_json"), F.col("typed_name"), F.lit(codec)).alias(
+                "avro"
+            ),
         )
         quarantine = V.error_rows(validated, ["path", "modified_at", "file_sha256", "top_source"])
     else:
@@ -326,7 +328,9 @@ def stage_run(
         "content",
     )
 
-    api_typed, api_raw, api_report = _stage_api(lake, inputs, prior, scan_id, mode) if api else (None, None, None)
+    api_typed, api_raw, api_report = (
+        _stage_api(lake, inputs, prior, scan_id, mode, codec) if api else (None, None, None)
+    )
 
     part = ["scan_id", "attempt"]
     with_attempt = F.lit(attempt)
@@ -389,7 +393,7 @@ def stage_run(
     return attempt
 
 
-def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id: int, mode: str):
+def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id: int, mode: str, codec: str = "null"):
     """Stage catalogued API resources: typed when every new used response validates, else raw."""
     if inputs.pages is None or inputs.responses is None:
         return None, None, None
@@ -434,9 +438,9 @@ def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id:
             F.lit(None).cast("string").alias("fallback_reason"),
             "response_id",
             F.lit(schema.fields_json()).alias("fields_json"),
-            A.encode_container(F.lit(schema.schema_json), F.col("_chk.records_json"), F.col("typed_name")).alias(
-                "avro"
-            ),
+            A.encode_container(
+                F.lit(schema.schema_json), F.col("_chk.records_json"), F.col("typed_name"), F.lit(codec)
+            ).alias("avro"),
         )
     else:
         blob = C.json_lines_blob(F.col("records_json"))
@@ -564,6 +568,7 @@ def ingest(
     mode: str = "typed",
     promote: bool = True,
     stop_after: int | None = None,
+    codec: str = "null",
 ) -> Lake:
     """Run (or resume) the whole load over every landing scan in ascending order.
 
@@ -580,7 +585,7 @@ def ingest(
         if k not in {s for s, _ in lake.committed_runs()}:
             if stop_after is not None and steps >= stop_after:
                 return lake
-            stage_run(lake, inputs, k, mode=mode, api=api_pending)
+            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec)
             api_pending = False
             steps += 1
     if promote:

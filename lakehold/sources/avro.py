@@ -19,11 +19,12 @@ from lakehold.sources import avro_codec
 
 
 @pandas_udf(T.BinaryType())
-def encode_container(schema_json: pd.Series, records_json: pd.Series, seed: pd.Series) -> pd.Series:
+def encode_container(schema_json: pd.Series, records_json: pd.Series, seed: pd.Series, codec: pd.Series) -> pd.Series:
+    """One Avro container per row: the schema embedded, records from their JSON text."""
     out = []
-    for s, recs, name in zip(schema_json, records_json, seed):
+    for s, recs, name, c in zip(schema_json, records_json, seed, codec):
         parsed = [json.loads(r) for r in (recs if recs is not None else [])]
-        out.append(avro_codec.write_container(s, parsed, seed=name or ""))
+        out.append(avro_codec.write_container(s, parsed, seed=name or "", codec=c or "null"))
     return pd.Series(out)
 
 

@@ -142,3 +142,17 @@ def test_stream_replay_stages_nothing_twice(spark):
     ]
     # A fresh checkpoint replays every batch: nothing is staged twice.
     assert run(f"{root}/ckpt-replay") == first
+
+
+def test_deflate_staging_round_trips(spark):
+    from lakehold.sources import avro_codec
+
+    landing = _landing(spark, [("items/a.json", 1, T1, b'[{"k": 1, "v": "\\u00e9"}, {"k": 2}]')])
+    schemas = _schemas(spark)
+    lake = ingest(spark, tempfile.mkdtemp(), LoadInputs(landing, schemas, load_registry(schemas)), codec="deflate")
+    row = lake.read("staged_typed").collect()[0]
+    schema_json, recs = avro_codec.read_container(bytes(row.avro))
+    assert recs == [{"k": 1, "v": "é"}, {"k": 2, "v": None}]
+    assert avro_codec.read_header(bytes(row.avro))[0]["avro.codec"] == b"deflate"
+    arch = read_archive(lake).collect()[0]
+    assert json.loads(bytes(arch.data_file)) == recs
