@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import threading
 
 from pyspark.sql import SparkSession
@@ -10,13 +11,40 @@ from pyspark.sql import SparkSession
 from lakehold.config import work_root
 from lakehold.operators.schemas import load_registry
 from lakehold.plans.ingest import API_SOURCE, Lake, LoadInputs, ingest
-from lakehold.sources.landing import read_table
+from lakehold.sources.landing import TABLES, read_table
+
+def _code_fingerprint() -> str:
+    """Hash of this library's source, so a changed library never reuses an older lake."""
+    root = pathlib.Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.relative_to(root).as_posix().encode("utf-8"))
+        h.update(p.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Hash of the input tables' paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(data_dir.rstrip("/").encode("utf-8"))
+    for t in TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            st = fs.getContentSummary(p)
+            h.update(f"{t}:{st.getLength()}:{st.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}".encode())
+    return h.hexdigest()[:12]
+
 
 def lake_root(spark: SparkSession, data_dir: str, mode: str = "typed") -> str:
-    """A lake folder per (application, input folder, mode) under the checkpoint folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    app = spark.sparkContext.applicationId.replace("/", "_")
-    return f"{work_root(spark)}/lakehold/{app}/{tag}-{mode}"
+    """A lake folder per (input tables, library version, mode) under the checkpoint folder.
+
+    A finished load is reused by later sessions (loads are idempotent and restart
+    safely); different inputs or a different library version get their own lake.
+    """
+    tag = f"{_input_fingerprint(spark, data_dir)}-{_code_fingerprint()}"
+    return f"{work_root(spark)}/lakehold/{tag}-{mode}"
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> LoadInputs:
