@@ -18,8 +18,12 @@ MAX_FILE_BYTES = 16 * 1024 * 1024
 # A CSV record: runs of quoted fields (with "" escapes, newlines allowed inside)
 # or of characters other than quote and line breaks. Blank lines match nothing.
 CSV_RECORD_RE = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# A CSV field: what follows the start of the record or a comma, quoted or not.
-CSV_FIELD_RE = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# A CSV field: what follows the start of the record or a comma. It is quoted only when
+# it starts with a quote (text after the closing quote is kept); elsewhere a quote is
+# an ordinary character.
+CSV_FIELD_RE = r'(?<=^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A quoted field: the quoted part (with "" escapes) and any text after it.
+CSV_QUOTED_RE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 # Line terminators of text files.
 LINE_BREAK_RE = r"\r\n|\r|\n"
 
@@ -83,9 +87,8 @@ def all_objects(maps: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    return F.when(
-        f.startswith('"'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-    ).otherwise(f)
+    inner = F.regexp_replace(F.regexp_extract(f, CSV_QUOTED_RE, 1), '""', '"')
+    return F.when(f.rlike(CSV_QUOTED_RE), F.concat(inner, F.regexp_extract(f, CSV_QUOTED_RE, 2))).otherwise(f)
 
 
 def csv_fields(line: Column) -> Column:

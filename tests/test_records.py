@@ -53,3 +53,10 @@ def test_utf8_check(spark):
     df = spark.createDataFrame([(bytearray(b"\xc3\xa9"),), (bytearray(b"\xc3\x28"),)], "c binary")
     out = [r.t for r in df.select(R.decoded_text(F.col("c")).alias("t")).collect()]
     assert out == ["é", None]
+
+
+def test_csv_long_quoted_field_and_text_after_quote(spark):
+    long = "x" * 200_000
+    text = f'a,b\r\n"{long}",2\r\n"ab"c,﻿"q"\r\n'
+    expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    assert _csv(spark, text) == expected
