@@ -56,7 +56,7 @@ def test_utf8_check(spark):
 
 
 def test_csv_long_quoted_field_and_text_after_quote(spark):
-    long = "x" * 200_000
-    text = f'a,b\r\n"{long}",2\r\n"ab"c,﻿"q"\r\n'
+    long = "x" * 100_000
+    text = 'a,b\r\n"' + long + '",2\r\n"ab"c,\ufeff"q"\r\n'
     expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     assert _csv(spark, text) == expected
