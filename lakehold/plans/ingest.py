@@ -11,6 +11,7 @@ Layout of a lake root (all Parquet, all append-only):
 ``quarantine/``    per run, every record or file that broke its source schema
 ``runs/``          the commit log of staging runs (one tiny file per commit)
 ``archive/``       promoted rows keyed ``source$format$stem$version``
+``superseded/``    keys of archive rows replaced by a later promotion of the same key
 ``promotions/``    the commit log of promotions
 
 Every table carries ``attempt``: a run writes its data under a fresh attempt id
@@ -46,6 +47,7 @@ TABLES = (
     "quarantine",
     "runs",
     "archive",
+    "superseded",
     "promotions",
 )
 
@@ -115,7 +117,7 @@ class Lake:
             df = self.read("staged", attempts)
             return None if df is None else df.filter(F.col("kind") == kind)
         if attempts is None:
-            log = self.committed_promotions() if table in ("archive",) else self.committed_runs()
+            log = self.committed_promotions() if table in ("archive", "superseded") else self.committed_runs()
             attempts = [a for _, a in log]
         if not attempts or not self.exists(table):
             return None
@@ -517,10 +519,38 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
             "attempt", F.lit(attempt)
         )
         lake.append(rows, "archive", ["source"])
+        _record_superseded(lake, attempt)
     lake.commit("promotions", scan_id, attempt)
     return attempt
 
 
+def _record_superseded(lake: Lake, attempt: str) -> None:
+    """Record the archive rows whose key this promotion writes again (a whole-row replace).
+
+    Only key columns are compared; readers then drop the superseded rows with a
+    size-checked anti-join instead of regrouping the whole archive on every read.
+    """
+    new = lake.spark.read.parquet(lake.path("archive")).filter(F.col("attempt") == attempt)
+    new_keys = new.select("row_key", "load_seq", "staged_name")
+    order = F.struct(F.col("load_seq"), F.col("staged_name"))
+    # Within this promotion, the latest (load_seq, staged_name) of a key wins.
+    best = new_keys.groupBy("row_key").agg(F.max(order).alias("_best"))
+    losers_here = new_keys.join(best, "row_key").filter(order != F.col("_best")).select(
+        "row_key", "load_seq", "staged_name"
+    )
+    pieces = [losers_here]
+    old = lake.read("archive")
+    if old is not None:
+        old_keys = old.select("row_key", "load_seq", "staged_name")
+        pieces.append(old_keys.join(new_keys.select("row_key").distinct(), "row_key", "left_semi"))
+    superseded = pieces[0]
+    for p in pieces[1:]:
+        superseded = superseded.unionByName(p)
+    superseded.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode("append").parquet(
+        lake.path("superseded")
+    )
+
+
 def route_report(lake: Lake) -> DataFrame | None:
     """Per run and source with new files: new direct files, route, reason and invalid files."""
     r = lake.read("file_report")
@@ -540,8 +570,8 @@ def route_report(lake: Lake) -> DataFrame | None:
 def read_archive(lake: Lake, where=None) -> DataFrame | None:
     """The archive as one row per row_key: a key promoted again keeps its latest whole row.
 
-    Only the narrow keys are aggregated to find repeated keys; the payload rows
-    are then filtered against that (normally tiny) set without a payload shuffle.
+    Rows replaced by a later promotion are listed (keys only) in ``superseded/`` at
+    write time; reading drops them with an anti-join against that normally tiny set.
     ``where`` (a predicate on source/format/stem columns, which are part of the key)
     is applied before the dedupe, so source partitions are pruned on both sides.
     """
@@ -550,15 +580,11 @@ def read_archive(lake: Lake, where=None) -> DataFrame | None:
         return None
     if where is not None:
         a = a.filter(where)
-    order = F.struct(F.col("load_seq"), F.col("staged_name"))
-    dups = (
-        a.groupBy("row_key")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias("_best"))
-        .filter(F.col("_n") > 1)
-        .select("row_key", "_best")
-    )
-    joined = a.join(broadcast_if_small(dups, BROADCAST_MAX_ROWS), "row_key", "left")
-    return joined.filter(F.col("_best").isNull() | (order == F.col("_best"))).drop("_best")
+    gone = lake.read("superseded")
+    if gone is None:
+        return a
+    gone = gone.select("row_key", "load_seq", "staged_name")
+    return a.join(broadcast_if_small(gone, BROADCAST_MAX_ROWS), ["row_key", "load_seq", "staged_name"], "left_anti")
 
 
 def ingest(

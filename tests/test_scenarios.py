@@ -156,3 +156,25 @@ def test_deflate_staging_round_trips(spark):
     assert avro_codec.read_header(bytes(row.avro))[0]["avro.codec"] == b"deflate"
     arch = read_archive(lake).collect()[0]
     assert json.loads(bytes(arch.data_file)) == recs
+
+
+def test_repeated_key_replaces_whole_row(spark):
+    # Made-up layout: a typed file, then (next run) a subfolder file whose parent folder
+    # has the same name, so its raw name maps to the same archive key.
+    landing = _landing(
+        spark,
+        [
+            ("items/x.json", 1, T1, b'[{"k": 1}]'),
+            ("other/items/x.json", 2, T1, b"not json at all"),
+        ],
+    )
+    schemas = _schemas(spark)
+    root = tempfile.mkdtemp()
+    lake = ingest(spark, root, LoadInputs(landing, schemas, load_registry(schemas)))
+    rows = read_archive(lake).filter(F.col("row_key") == "items$json$x$2024-01-05T10-00-00").collect()
+    assert len(rows) == 1
+    assert rows[0].kind == "raw" and bytes(rows[0].data_file) == b"not json at all" and rows[0].metadata_schema is None
+    assert read_archive(lake).count() == 1
+    # A rerun reads the same single row.
+    again = ingest(spark, root, LoadInputs(landing, schemas, load_registry(schemas)))
+    assert [r.kind for r in read_archive(again).collect()] == ["raw"]
