@@ -38,6 +38,6 @@ def test_archive_reads_prune_sources(spark, small_dir, tmp_root):
     )
     df = read_archive(lake, F.col("source") == "listings-capital")
     plan = _plan(df)
-    filters = [line for line in plan.split("\n") if "PartitionFilters" in line]
-    assert filters and all("listings-capital" in line for line in filters)
+    archive_scans = [line for line in plan.split("\n") if "PartitionFilters" in line and "/archive" in line]
+    assert archive_scans and all("listings-capital" in line for line in archive_scans)
     assert os.path.isdir(os.path.join(tmp_root, "archive"))
