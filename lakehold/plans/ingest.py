@@ -110,6 +110,11 @@ class Lake:
     def committed_promotions(self) -> list[tuple[int, str]]:
         return self._log("promotions")
 
+    def committed_elsewhere(self, table: str, scan_ids: list[int]) -> bool:
+        """Whether another writer committed any of these scans since this Lake read the log."""
+        self._logs.pop(table, None)
+        return any(s in set(scan_ids) for s, _ in self._log(table))
+
     def read(self, table: str, attempts: list[str] | None = None) -> DataFrame | None:
         """Rows of committed attempts only (partition-pruned on ``attempt``)."""
         kind = {"staged_typed": "typed", "staged_raw": "raw"}.get(table)
@@ -217,7 +222,13 @@ def _staged_frame(df: DataFrame) -> DataFrame:
 
 
 def stage_run(
-    lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed", codec: str = "null", api: bool = True
+    lake: Lake,
+    inputs: LoadInputs,
+    scan_id: int,
+    mode: str = "typed",
+    codec: str = "null",
+    api: bool = True,
+    exclusive: bool = False,
 ) -> str:
     """Stage one landing scan; returns the committed attempt id.
 
@@ -389,7 +400,8 @@ def stage_run(
     stored = lake.spark.read.parquet(lake.path("staged")).filter(F.col("attempt") == attempt)
     lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
 
-    lake.commit("runs", scan_id, attempt)
+    if not (exclusive and lake.committed_elsewhere("runs", [scan_id])):
+        lake.commit("runs", scan_id, attempt)
     for df in (classified, decided, routes):
         df.unpersist()
     return attempt
@@ -520,7 +532,9 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
         )
         lake.append(rows, "archive", ["source"])
         _record_superseded(lake, attempt)
-    lake.commit("promotions", scan_id, attempt)
+    ids = scan_id if isinstance(scan_id, list) else [scan_id]
+    if not lake.committed_elsewhere("promotions", ids):
+        lake.commit("promotions", scan_id, attempt)
     return attempt
 
 
@@ -611,7 +625,7 @@ def ingest(
         if k not in {s for s, _ in lake.committed_runs()}:
             if stop_after is not None and steps >= stop_after:
                 return lake
-            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec)
+            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec, exclusive=True)
             api_pending = False
             steps += 1
     if promote:
