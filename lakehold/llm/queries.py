@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm import language, mixing, packing, simhash, toxicity, urls, vectors, warc
+from lakehold.llm import language, mixing, packing, scoring, simhash, toxicity, urls, vectors, warc
 from lakehold.llm.storage import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +85,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = fresh_folder(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), archives)
     return warc.archived_pages(warc.read_archives(spark, archives))
+
+
+def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's wording is in the corpus."""
+    return scoring.backoff_scores(table(spark, folder, "documents"))

@@ -104,7 +104,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     # two times per_label rows of an id and a label: small enough to send everywhere
     sample = docs.select("doc_id", "text").join(F.broadcast(pick[0].unionAll(pick[1])), "doc_id")
     rows = sample.select("toxic", hashed(F.col("text").cast("binary"))).toArrow()
-    texts = [np.array(t, np.int64) for t in rows.column(1).to_pylist()]
+    found = rows.column(1).combine_chunks()
+    texts = np.split(found.flatten().to_numpy().astype(np.int64), found.offsets.to_numpy()[1:-1] - found.offsets[0].as_py()) if len(rows) else []
     return fit(texts, rows["toxic"].to_numpy().astype(np.int64))
 
 
