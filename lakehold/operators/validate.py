@@ -84,6 +84,16 @@ def json_record_errors(m: Column, fields: tuple[Field, ...], prefix: str = "") -
     return F.filter(F.concat(*parts), lambda e: e.isNotNull())
 
 
+# Largest finite 32-bit and 64-bit floating point values.
+FLOAT_MAX = 3.4028234663852886e38
+DOUBLE_MAX = 1.7976931348623157e308
+
+
+def _finite(v: Column, largest: float) -> Column:
+    """Numbers beyond the type's range become its largest value: neither JSON nor the checks know infinity."""
+    return F.when(v > largest, F.lit(largest)).when(v < -largest, F.lit(-largest)).otherwise(v)
+
+
 def _variant_value(v: Column, ftype: str) -> Column:
     if ftype in ("string", "bytes"):
         return F.try_variant_get(v, "$", "string")
@@ -93,9 +103,9 @@ def _variant_value(v: Column, ftype: str) -> Column:
         return F.try_variant_get(v, "$", "bigint")
     if ftype == "float":
         # Narrow to 32 bits, shown as a double.
-        return F.try_variant_get(v, "$", "float").cast("double")
+        return _finite(F.try_variant_get(v, "$", "float").cast("double"), FLOAT_MAX)
     if ftype == "double":
-        return F.try_variant_get(v, "$", "double")
+        return _finite(F.try_variant_get(v, "$", "double"), DOUBLE_MAX)
     if ftype == "boolean":
         return F.try_variant_get(v, "$", "boolean")
     return F.lit(None)

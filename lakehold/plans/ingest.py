@@ -173,13 +173,11 @@ def classify_listing(listing: DataFrame, prior: DataFrame | None) -> DataFrame:
     new = F.col("status") == "new"
     # Subfolder files have no typed name; partition them by path so they don't pile up in one task.
     wt = Window.partitionBy(F.coalesce(F.col("typed_name"), F.col("path"))).orderBy("path")
-    wr = Window.partitionBy("raw_name").orderBy("path")
     wi = Window.partitionBy("source", "stem", "file_format", "version_ts")
     newf = status.filter(new)
     flags = newf.select(
         "path",
         F.when(F.col("typed_name").isNull(), F.lit(True)).otherwise(F.row_number().over(wt) == 1).alias("keep_typed"),
-        (F.row_number().over(wr) == 1).alias("keep_raw"),
         F.count(F.lit(1)).over(wi).alias("identity_size"),
         (F.row_number().over(wi.orderBy("path")) == 1).alias("identity_first"),
     )
@@ -281,7 +279,11 @@ def stage_run(
     for why, srcs in sorted(by_reason.items(), key=lambda x: str(x[0])):
         reason_col = F.when(F.col("top_source").isin(sorted(srcs)), F.lit(why)).otherwise(reason_col)
 
+    # Only files that go raw compete for a raw name: typed and ignored ones never take it.
+    to_raw = classified.filter((F.col("status") == "new") & (route_col == "raw"))
+    raw_winners = to_raw.groupBy("raw_name").agg(F.min("path").alias("path")).select("path", F.lit(True).alias("keep_raw"))
     decided = new_files.withColumn("route", route_col).withColumn("reason", reason_col)
+    decided = decided.join(broadcast_if_small(raw_winners), "path", "left")
     outcome = (
         F.when((F.col("route") == "typed") & F.col("is_direct") & F.col("keep_typed"), "typed")
         .when((F.col("route") == "typed") & F.col("is_direct"), "dropped")

@@ -514,7 +514,7 @@ def neighbourhood_reconciliation(spark: SparkSession, d: str) -> DataFrame:
 def neighbourhood_name_groups(spark: SparkSession, d: str) -> DataFrame:
     a = _archive(spark, d)
     work_root(spark)
-    return AN.name_groups(AN.lookup_rows(a), checkpoint=True)
+    return AN.name_groups(AN.lookup_rows(a))
 
 
 def approx_distinct_listings(spark: SparkSession, d: str) -> DataFrame:

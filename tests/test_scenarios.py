@@ -178,3 +178,26 @@ def test_repeated_key_replaces_whole_row(spark):
     # A rerun reads the same single row.
     again = ingest(spark, root, LoadInputs(landing, schemas, load_registry(schemas)))
     assert [r.kind for r in read_archive(again).collect()] == ["raw"]
+
+
+def test_raw_file_keeps_its_name_beside_an_ignored_one(spark):
+    # Made-up listing: both files would have the same raw name, but a typed source ignores its subfolders.
+    landing = _landing(spark, [("items/a.json", 1, T1, b"[]"), ("items/sub/x.txt", 1, T1, b"one"), ("zeta/sub/x.txt", 1, T1, b"two")])
+    schemas = _schemas(spark)
+    lake = ingest(spark, tempfile.mkdtemp(), LoadInputs(landing, schemas, load_registry(schemas)))
+    raw = [r for r in read_archive(lake).collect() if r.kind == "raw"]
+    assert [bytes(r.data_file) for r in raw] == [b"two"]
+
+
+def test_number_beyond_a_floats_range_does_not_end_the_load(spark):
+    # Made-up record with numbers that 32 and 64 bits can't hold.
+    schema = json.dumps({"type": "record", "name": "I", "fields": [{"name": "x", "type": "float"}, {"name": "y", "type": "double"}]})
+    ts = dt.datetime(2023, 1, 1, tzinfo=UTC)
+    schemas = spark.createDataFrame(
+        [("items", "json", schema, ts, None)],
+        "source string, declared_format string, schema_json string, registered_at timestamp, owner string",
+    )
+    landing = _landing(spark, [("items/a.json", 1, T1, b'[{"x": -1e39, "y": 2.5}, {"x": 0.5, "y": 1e300}]')])
+    lake = ingest(spark, tempfile.mkdtemp(), LoadInputs(landing, schemas, load_registry(schemas)))
+    (row,) = read_archive(lake).collect()
+    assert json.loads(row.data_file) == [{"x": -3.4028234663852886e38, "y": 2.5}, {"x": 0.5, "y": 1e300}]
