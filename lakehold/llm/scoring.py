@@ -24,6 +24,18 @@ BACKOFF = 0.4
 PART_BYTES = 1 << 24
 #: All words of the corpus are counted under this hash.
 TOTAL = np.uint64(0)
+#: Hash bytes that travel; the range a packet belongs to gives further bits. As ranges hold equal
+#: shares of the corpus, about 2 n-grams in a million share a hash at any size.
+HASH_BYTES = 5
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones and so on: small numbers compress to little."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 class Window:
@@ -46,38 +58,40 @@ class Window:
         return found
 
 
-def windows(texts: list[bytes], order: int) -> Iterator[Window]:
-    """Words are lower-cased runs of anything but ASCII white space."""
+def windows(texts: list[bytes], order: int, bits: int) -> Iterator[Window]:
+    """Words are lower-cased runs of anything but ASCII white space. Hashes keep ``bits`` bits and HASH_BYTES."""
+    least = np.uint64(1 << 64 - 8 * HASH_BYTES - bits)
+    kept = lambda hashes: np.maximum(hashes & ~(least - np.uint64(1)), least)
     split = [t.lower().split() for t in texts]
     sizes = np.array([len(w) for w in split])
     word = np.fromiter((xxhash.xxh3_64_intdigest(w) for words in split for w in words), np.uint64, sizes.sum())
-    word = np.maximum(word, np.uint64(1))
     doc = np.repeat(np.arange(len(split)), sizes)
     place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = np.zeros((order, len(word)), np.uint64)
-    grams[:1] = word
+    grams[:1] = kept(word)
     for k in range(1, order):
         mixed = (grams[k - 1, :-1] * np.uint64(0x9E3779B97F4A7C15)) ^ word[1:]
         mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        grams[k, 1:] = np.where(place[1:] >= k, np.maximum(mixed ^ mixed >> np.uint64(32), np.uint64(1)), TOTAL)
+        grams[k, 1:] = np.where(place[1:] >= k, kept(mixed ^ mixed >> np.uint64(32)), TOTAL)
     width = 65_000 // order - 1  # so that places among the distinct n-grams fit 16 bits
     for a in range(0, len(word), width):
         yield Window(grams, doc, a, min(a + width, len(word)))
 
 
-def _windows(texts: list, order: int) -> Iterator[tuple[int, Window]]:
+def _windows(texts: list, order: int, bits: int) -> Iterator[tuple[int, Window]]:
     """Windows of a batch of texts, with the first row of their block."""
-    return ((first, w) for first, block in blocks(texts) for w in windows(block, order))
+    return ((first, w) for first, block in blocks(texts) for w in windows(block, order, bits))
 
 
 def _total(table: pa.Table) -> pa.Table:
     """Add up the counts of one hash range and answer every window that asked."""
-    grams = np.frombuffer(b"".join(table["grams"].to_pylist()), "<u8")
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
-    distinct, at = np.unique(grams, return_inverse=True)
-    totals = np.bincount(at, counts, len(distinct)).astype("<i8")[at]
-    ends = np.cumsum([len(g) // 8 for g in table["grams"].to_pylist()])
-    answers = [t.tobytes() for t in np.split(totals, ends[:-1])]
+    grams = np.frombuffer(b"".join(table["grams"].to_pylist()), f"V{HASH_BYTES}")
+    wide = np.zeros((len(grams), 8), np.uint8)
+    wide[:, :HASH_BYTES] = grams.view(np.uint8).reshape(-1, HASH_BYTES)
+    counts = [_numbers(c) for c in table["counts"].to_pylist()]
+    distinct, at = np.unique(wide.view("<u8").ravel(), return_inverse=True)
+    totals = np.bincount(at, np.concatenate(counts), len(distinct))[at]
+    answers = [_planes(t) for t in np.split(totals, np.cumsum([len(c) for c in counts])[:-1])]
     return pa.table({"window": table["window"], "part": table["part"], "totals": pa.array(answers, pa.binary())})
 
 
@@ -108,16 +122,18 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, w in _windows(batch["text"].to_pylist(), order):
+            for _, w in _windows(batch["text"].to_pylist(), order, bits):
                 parts = (w.distinct >> np.uint64(64 - bits)).astype(np.int64)
                 cuts = np.flatnonzero(np.diff(parts)) + 1
-                grams, counts = np.split(w.distinct, cuts), np.split(w.counts().astype("<u4"), cuts)
+                short = (w.distinct << np.uint64(bits) >> np.uint64(64 - 8 * HASH_BYTES)).astype("<u8")
+                grams = np.split(short.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES], cuts)
+                counts = np.split(w.counts(), cuts)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "window": pa.array([number] * len(grams), pa.int64()),
                         "part": parts[np.concatenate([[0], cuts])],
                         "grams": pa.array([g.tobytes() for g in grams], pa.binary()),
-                        "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
+                        "counts": pa.array([_planes(c) for c in counts], pa.binary()),
                     }
                 )
                 number += 1
@@ -125,7 +141,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, w in _windows(batch["text"].to_pylist(), order):
+            for first, w in _windows(batch["text"].to_pylist(), order, bits):
                 rows, words = np.unique(w.doc, return_counts=True)
                 columns = [[number], [batch["doc_id"].take(pa.array(rows + first)).to_pylist()], [words.tolist()], [w.first], [len(w.distinct)], [w.at.astype("<u2").tobytes()]]
                 types = [pa.int64(), pa.list_(batch["doc_id"].type), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.binary()]
@@ -135,7 +151,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                totals = np.frombuffer(b"".join(p["totals"] for p in row["answers"] or []), "<i8")
+                totals = np.concatenate([np.empty(0, np.int64), *(_numbers(p["totals"]) for p in row["answers"] or [])])
                 if len(totals) != row["distinct"]:
                     raise RuntimeError("the documents were read in another order the second time; store them as a table first")
                 at = np.frombuffer(row["at"], "<u2").reshape(order, -1)
