@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from lakehold.llm.packing import blocks
 
 BACKOFF = 0.4
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 23
 #: All words of the corpus are counted under this hash.
 TOTAL = np.uint64(0)
 #: Hash bytes that travel; the range a packet belongs to gives further bits. As ranges hold equal
-#: shares of the corpus, about 2 n-grams in a million share a hash at any size.
+#: shares of the corpus, about one n-gram in a million share a hash at any size.
 HASH_BYTES = 5
 
 
@@ -150,7 +150,8 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 totals = np.concatenate([np.empty(0, np.int64), *(_numbers(p["totals"]) for p in row["answers"] or [])])
                 if len(totals) != row["distinct"]:
                     raise RuntimeError("the documents were read in another order the second time; store them as a table first")
