@@ -53,7 +53,7 @@ def digest_column(text: Column) -> Column:
 
     @arrow_udf("string")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([digest(t or b"") for t in texts.to_pylist()], pa.string())
+        return pa.array([digest(t.as_py() or b"") for t in texts], pa.string())
 
     return digests.asNondeterministic()(text.cast("binary"))
 
