@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakehold.config import BROADCAST_MAX_ROWS, broadcast_if_small, hadoop_path_exists, work_root
 from lakehold.functions import lineage as L
@@ -87,6 +88,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._logs: dict[str, list[tuple[int, str]]] = {}
+        R.allow_repeated_keys(spark)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -94,6 +96,13 @@ class Lake:
     def exists(self, table: str) -> bool:
         return hadoop_path_exists(self.spark, self.path(table))
 
+    def stored(self, table: str) -> DataFrame:
+        """All rows of a table, with partition names as text: a source folder ``007`` is not the number 7."""
+        found = self.spark.read.parquet(self.path(table)).schema
+        names = {"source", "attempt"}
+        kept = [T.StructField(f.name, T.StringType()) if f.name in names else f for f in found]
+        return self.spark.read.schema(T.StructType(kept)).parquet(self.path(table))
+
     def _log(self, table: str) -> list[tuple[int, str]]:
         """A commit log (one row per commit, bounded by the number of runs), read once per Lake."""
         if table not in self._logs:
@@ -122,11 +131,11 @@ class Lake:
             df = self.read("staged", attempts)
             return None if df is None else df.filter(F.col("kind") == kind)
         if attempts is None:
-            log = self.committed_promotions() if table in ("archive", "superseded") else self.committed_runs()
+            log = self.committed_promotions() if table in ("archive", "superseded", "skipped") else self.committed_runs()
             attempts = [a for _, a in log]
         if not attempts or not self.exists(table):
             return None
-        return self.spark.read.parquet(self.path(table)).filter(F.col("attempt").isin(attempts))
+        return self.stored(table).filter(F.col("attempt").isin(attempts))
 
     def append(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
@@ -399,7 +408,7 @@ def stage_run(
         )
 
     # The manifest is written last, from what was actually stored.
-    stored = lake.spark.read.parquet(lake.path("staged")).filter(F.col("attempt") == attempt)
+    stored = lake.stored("staged").filter(F.col("attempt") == attempt)
     lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
 
     if not (exclusive and lake.committed_elsewhere("runs", [scan_id])):
@@ -488,6 +497,7 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
 
     Several pending runs are promoted in one job; each row keeps the run that
     staged it as ``load_seq``, so the result equals promoting them one by one.
+    Staged Parquet files aren't promoted; the table ``skipped`` lists them.
     """
     attempt = uuid.uuid4().hex
     pieces = []
@@ -510,6 +520,8 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
         )
     raw = lake.read("staged_raw", run_attempts)
     if raw is not None:
+        skipped = raw.filter(F.col("file_format") == "parquet").select("staged_name", "source", "scan_id")
+        skipped.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(lake.path("skipped"))
         pieces.append(
             raw.filter(F.col("file_format") != "parquet").select(
                 L.row_key(F.col("source"), F.col("file_format"), F.col("stem"), F.col("key_ts")).alias("row_key"),
@@ -546,7 +558,7 @@ def _record_superseded(lake: Lake, attempt: str) -> None:
     Only key columns are compared; readers then drop the superseded rows with a
     size-checked anti-join instead of regrouping the whole archive on every read.
     """
-    new = lake.spark.read.parquet(lake.path("archive")).filter(F.col("attempt") == attempt)
+    new = lake.stored("archive").filter(F.col("attempt") == attempt)
     new_keys = new.select("row_key", "load_seq", "staged_name")
     order = F.struct(F.col("load_seq"), F.col("staged_name"))
     # Within this promotion, the latest (load_seq, staged_name) of a key wins.
@@ -562,9 +574,7 @@ def _record_superseded(lake: Lake, attempt: str) -> None:
     superseded = pieces[0]
     for p in pieces[1:]:
         superseded = superseded.unionByName(p)
-    superseded.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode("append").parquet(
-        lake.path("superseded")
-    )
+    superseded.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(lake.path("superseded"))
 
 
 def route_report(lake: Lake) -> DataFrame | None:

@@ -59,6 +59,7 @@ FROM v WINDOW w AS (PARTITION BY path ORDER BY modified_at, file_sha256)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    R.allow_repeated_keys(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -1,29 +1,26 @@
 """Record extraction from landing file contents, as native column expressions.
 
 A landing file version is one row holding its bytes. These helpers turn the bytes
-into arrays of records inside that row (no shuffle): JSON through Spark's variant
-parser, CSV through two regular expressions (records, then fields) that follow
-RFC 4180 quoting, text through a line split. Whole files are parsed in one
-task, so a single file must fit in one value (see ``MAX_FILE_BYTES``).
+into arrays of records inside that row (no shuffle): JSON through Spark's JSON reader,
+one variant per element; CSV through two regular expressions (records, then fields) that
+follow RFC 4180 quoting; text through a line split. A file is one Spark value, which
+Spark limits to 2 GB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# One file is one cell; Spark values are capped at 2 GB and variants at 16 MB.
-MAX_FILE_BYTES = 16 * 1024 * 1024
-
-# A CSV record: runs of quoted fields (with "" escapes, newlines allowed inside)
-# or of characters other than quote and line breaks. Blank lines match nothing.
-CSV_RECORD_RE = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# A CSV field: what follows the start of the record or a comma. It is quoted only when
-# it starts with a quote (text after the closing quote is kept); elsewhere a quote is
-# an ordinary character.
-CSV_FIELD_RE = r'(?<=^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-# A quoted field: the quoted part (with "" escapes) and any text after it.
-CSV_QUOTED_RE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+# A CSV field is quoted only when it starts with a quote: then it runs to the closing quote
+# ("" stands for one quote, line breaks are text) and keeps what follows up to the next
+# comma. Without a closing quote it runs to the end. Elsewhere a quote is an ordinary character.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\r\n]*+'
+# A CSV record: fields between commas. Blank lines match nothing.
+CSV_RECORD_RE = rf"(?=[^\r\n]){CSV_FIELD}(?:,{CSV_FIELD})*+"
+CSV_FIELD_RE = rf"(?<=^|,)({CSV_FIELD})"
+# A quoted field: the quoted part and any text after it.
+CSV_QUOTED_RE = r'(?s)^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?$'
 # Line terminators of text files.
 LINE_BREAK_RE = r"\r\n|\r|\n"
 
@@ -41,13 +38,16 @@ def sha256_hex(content: Column) -> Column:
 # ---------------------------------------------------------------- JSON arrays
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, the last value counting, as most JSON parsers do. Spark's default is to reject them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_elements(text: Column) -> Column:
     """Elements of a JSON array document as JSON text, or null when it isn't one.
 
-    Validity comes from the strict variant parser (truncation, trailing text and
-    bad escapes fail); element text comes from the JSON reader, which copies
-    each element's tokens so ``2`` and ``2.0`` stay apart. String elements are
-    re-quoted from the variant.
+    The JSON reader copies each element's tokens, so ``2`` and ``2.0`` stay apart.
+    String elements are re-quoted from the variant.
     """
     arr = variant_array(text)
     texts = F.from_json(text, "array<string>")
@@ -66,12 +66,13 @@ def json_elements(text: Column) -> Column:
 def variant_array(text: Column) -> Column:
     """array<variant> of a document holding exactly one JSON array; null otherwise.
 
-    The variant parser stops after the first value, so text after the closing
-    bracket is rejected separately.
+    Each element becomes a variant of its own, so only single records, not whole files,
+    must fit in one. The reader stops after the first value; inside another pair of
+    brackets, text after the array is an error or a second element.
     """
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    whole = bare.startswith("[") & bare.endswith("]")
-    return F.when(whole, F.try_parse_json(text).try_cast("array<variant>"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<variant>>", strict)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def json_objects(arr: Column) -> Column:
@@ -79,6 +80,11 @@ def json_objects(arr: Column) -> Column:
     return F.transform(arr, lambda e: e.try_cast("map<string,variant>"))
 
 
+def only_objects(maps: Column) -> Column:
+    """The object maps without the nulls that stand for other elements."""
+    return F.filter(maps, lambda m: m.isNotNull())
+
+
 def all_objects(maps: Column) -> Column:
     return F.forall(maps, lambda m: m.isNotNull())
 

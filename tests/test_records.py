@@ -19,6 +19,27 @@ def test_csv_quotes_and_line_endings(spark):
     assert _csv(spark, text) == expected
 
 
+def test_csv_lone_quotes(spark):
+    for text in ('5" pipe,3\na,b"\n', '"a"b"c,d\n1,2', 'x,"open\n1,2', '""\n,\n"a""",b'):
+        assert _csv(spark, text) == [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+
+
+def test_csv_long_quoted_field(spark):
+    assert _csv(spark, '"' + '""x' * 50_000 + '",b' + ",c" * 20_000)[0][:2] == ['"x' * 50_000, "b"]
+
+
+def test_json_arrays(spark):
+    """Arrays over the size of one variant, repeated keys and text after the array."""
+    R.allow_repeated_keys(spark)
+    found = lambda t: spark.createDataFrame([(t,)], "t string").select(R.json_elements(F.col("t")).alias("e")).first().e
+    assert found('[{"a":1,"a":2}, 2.0, "x", null]') == ['{"a":1,"a":2}', "2.0", '"x"', "null"]
+    assert [found(t) for t in ("[1][2]", "[1],[2]", "[1] x]", "", '{"a":[]}', "[1", "[]")] == [None] * 6 + [[]]
+    record = F.lit('{"a":"' + "x" * 1000 + '"}')
+    large = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 140_000), ","), F.lit("]"))
+    sizes = spark.range(1).select(large.alias("t")).select(F.length("t"), F.size(R.variant_array(F.col("t")))).first()
+    assert sizes[0] > 128 * 1024**2 and sizes[1] == 140_000
+
+
 def test_csv_bom_stays_in_header(spark):
     assert _csv(spark, "\ufeffAny,b\n1,2\n")[0] == ["\ufeffAny", "b"]
 

@@ -113,13 +113,40 @@ def test_overwrite_replaces_one_source(spark):
     )
     w = ExportWriter(spark, tempfile.mkdtemp())
     w.export(landing, infer_types(landing, 3), 3)
-    first = w.current["inc"]
+    (first,) = (p for p in w.created if "/inc/" in p)
+    assert os.path.exists(first)
     w.export(landing, infer_types(landing.filter(F.col("path").startswith("inc/")), 4), 4, ["inc"])
     rows = sorted(tuple(r) for r in w.summary().collect())
     assert rows == [("inc", "a", 1, 4), ("oth", "c", 1, 3)]
     assert not os.path.exists(first)
 
 
+def test_exports_keep_odd_files_and_outlive_the_writer(spark):
+    landing = _landing(
+        spark,
+        [
+            ("inc/none.json", 1, T1, b"[]"),
+            ("inc/twice.csv", 1, T1, b"x,x,X\n1,2,3\n"),
+            ("inc/long.csv", 1, T1, b"n\n123456789012345678901\n7\n"),
+            ("inc/mixed.json", 1, T1, b'[{"k": 1}, 5]'),
+            ("007/a.csv", 1, T1, b"x\n1\n"),
+            ("007/a.csv", 2, T2, b"x\n1\n2\n"),
+        ],
+    )
+    root = tempfile.mkdtemp()
+    first = ExportWriter(spark, root)
+    first.export(landing, infer_types(landing, 1), 1)
+    (path,) = (p for p in first.created if "/inc/" in p)
+    rows = {r.stem: r for r in spark.read.parquet(path).filter("n IS NULL OR n <> '7'").collect()}
+    assert (rows["twice"].X, rows["twice"].x_2) == (3, 2)
+    assert rows["long"].n == "123456789012345678901"
+    second = ExportWriter(spark, root)
+    second.export(landing.filter("path LIKE '007/%'"), infer_types(landing.filter("path LIKE '007/%'"), 2), 2, ["007"])
+    assert sorted(tuple(r) for r in second.summary().collect()) == [
+        ("007", "a", 2, 2), ("inc", "long", 2, 1), ("inc", "mixed", 1, 1), ("inc", "none", 0, 1), ("inc", "twice", 1, 1)
+    ]
+
+
 def test_stream_replay_stages_nothing_twice(spark):
     landing = _landing(
         spark,
@@ -189,6 +216,14 @@ def test_raw_file_keeps_its_name_beside_an_ignored_one(spark):
     assert [bytes(r.data_file) for r in raw] == [b"two"]
 
 
+def test_promotion_lists_the_parquet_files_it_skips(spark):
+    landing = _landing(spark, [("007/a.parquet", 1, T1, b"one"), ("007/b.txt", 1, T1, b"two")])
+    schemas = _schemas(spark)
+    lake = ingest(spark, tempfile.mkdtemp(), LoadInputs(landing, schemas, load_registry(schemas)))
+    assert [(r.source, r.file_format) for r in read_archive(lake).collect()] == [("007", "txt")]
+    assert [(r.source, r.scan_id) for r in lake.read("skipped").collect()] == [("007", 1)]
+
+
 def test_number_beyond_a_floats_range_does_not_end_the_load(spark):
     # Made-up record with numbers that 32 and 64 bits can't hold.
     schema = json.dumps({"type": "record", "name": "I", "fields": [{"name": "x", "type": "float"}, {"name": "y", "type": "double"}]})
