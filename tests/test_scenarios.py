@@ -126,6 +126,7 @@ def test_exports_keep_odd_files_and_outlive_the_writer(spark):
         spark,
         [
             ("inc/none.json", 1, T1, b"[]"),
+            ("bare/empty.csv", 1, T1, b""),
             ("inc/twice.csv", 1, T1, b"x,x,X\n1,2,3\n"),
             ("inc/long.csv", 1, T1, b"n\n123456789012345678901\n7\n"),
             ("inc/mixed.json", 1, T1, b'[{"k": 1}, 5]'),
@@ -143,7 +144,7 @@ def test_exports_keep_odd_files_and_outlive_the_writer(spark):
     second = ExportWriter(spark, root)
     second.export(landing.filter("path LIKE '007/%'"), infer_types(landing.filter("path LIKE '007/%'"), 2), 2, ["007"])
     assert sorted(tuple(r) for r in second.summary().collect()) == [
-        ("007", "a", 2, 2), ("inc", "long", 2, 1), ("inc", "mixed", 1, 1), ("inc", "none", 0, 1), ("inc", "twice", 1, 1)
+        ("007", "a", 2, 2), ("bare", "empty", 0, 1), ("inc", "long", 2, 1), ("inc", "mixed", 1, 1), ("inc", "none", 0, 1), ("inc", "twice", 1, 1)
     ]
 
 
