@@ -18,13 +18,15 @@ Every table carries ``attempt``: a run writes its data under a fresh attempt id
 and commits by appending one row to ``runs/`` (then ``promotions/``). Readers
 only see committed attempts, so a run stopped at any point leaves nothing
 visible and is simply redone; nothing is ever deleted. Runs are the landing
-scans in ascending order; newness is an anti-join against committed names.
+scans in ascending order; newness is an anti-join against committed names. A run may
+take one source of a scan only; a later run of the whole scan then stages the rest.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,23 @@ MANIFEST_COLUMNS = [
 ]
 
 
+class Commit(NamedTuple):
+    """One row of a commit log.
+
+    ``source``: the only source that a staging run took, or null for all of them.
+    ``run``: the staging attempt that a promotion took. ``load_no`` numbers staging runs from 1.
+    """
+
+    scan_id: int
+    attempt: str
+    source: str | None = None
+    run: str | None = None
+    load_no: int | None = None
+
+
+COMMIT_SCHEMA = "scan_id int, attempt string, source string, run string, load_no int"
+
+
 @dataclass
 class LoadInputs:
     """What a load reads: the landing listing, the schema registry and the portal logs."""
@@ -87,7 +106,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._logs: dict[str, list[tuple[int, str]]] = {}
+        self._logs: dict[str, list[Commit]] = {}
         R.allow_repeated_keys(spark)
 
     def path(self, table: str) -> str:
@@ -103,26 +122,31 @@ class Lake:
         kept = [T.StructField(f.name, T.StringType()) if f.name in names else f for f in found]
         return self.spark.read.schema(T.StructType(kept)).parquet(self.path(table))
 
-    def _log(self, table: str) -> list[tuple[int, str]]:
+    def log(self, table: str) -> list[Commit]:
         """A commit log (one row per commit, bounded by the number of runs), read once per Lake."""
         if table not in self._logs:
-            if not self.exists(table):
-                self._logs[table] = []
-            else:
-                rows = self.spark.read.parquet(self.path(table)).select("scan_id", "attempt").collect()
-                self._logs[table] = sorted((r.scan_id, r.attempt) for r in rows)
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path(table)).collect() if self.exists(table) else []
+            self._logs[table] = sorted((Commit(*r) for r in rows), key=lambda c: (c.scan_id, c.load_no or 0, c.attempt))
         return list(self._logs[table])
 
     def committed_runs(self) -> list[tuple[int, str]]:
-        return self._log("runs")
+        return [(c.scan_id, c.attempt) for c in self.log("runs")]
 
     def committed_promotions(self) -> list[tuple[int, str]]:
-        return self._log("promotions")
+        return [(c.scan_id, c.attempt) for c in self.log("promotions")]
 
-    def committed_elsewhere(self, table: str, scan_ids: list[int]) -> bool:
-        """Whether another writer committed any of these scans since this Lake read the log."""
-        self._logs.pop(table, None)
-        return any(s in set(scan_ids) for s, _ in self._log(table))
+    def staged_before(self, scan_id: int, source: str | None = None, reread: bool = False) -> bool:
+        """Whether a committed run took this scan, or this source of it."""
+        if reread:
+            self._logs.pop("runs", None)
+        return any(c.scan_id == scan_id and c.source in (None, source) for c in self.log("runs"))
+
+    def unpromoted(self, reread: bool = False) -> list[Commit]:
+        """Committed staging runs that no committed promotion has taken yet."""
+        if reread:
+            self._logs.pop("promotions", None)
+        done = {c.run for c in self.log("promotions")}
+        return [c for c in self.log("runs") if c.attempt not in done]
 
     def read(self, table: str, attempts: list[str] | None = None) -> DataFrame | None:
         """Rows of committed attempts only (partition-pruned on ``attempt``)."""
@@ -140,15 +164,11 @@ class Lake:
     def append(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
 
-    def commit(self, table: str, scan_id: int | list[int], attempt: str) -> None:
+    def commit(self, table: str, commits: list[Commit]) -> None:
         """Append the commit rows (one file, so the commit is all or nothing)."""
-        ids = scan_id if isinstance(scan_id, list) else [scan_id]
-        rows = self.spark.createDataFrame([(k, attempt) for k in ids], "scan_id int, attempt string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
+        rows = self.spark.createDataFrame(commits, COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
         rows.coalesce(1).write.mode("append").parquet(self.path(table))
-        if table in self._logs:
-            self._logs[table] = sorted(self._logs[table] + [(k, attempt) for k in ids])
+        self._logs.pop(table, None)
 
 
 # ---------------------------------------------------------------- staging
@@ -236,13 +256,16 @@ def stage_run(
     codec: str = "null",
     api: bool = True,
     exclusive: bool = False,
+    source: str | None = None,
 ) -> str:
     """Stage one landing scan; returns the committed attempt id.
 
     ``mode="typed"`` validates schema-bound sources and sends a whole source raw
     when any of its new direct files fails; ``mode="raw"`` stores every file raw.
-    ``codec`` compresses Avro blocks (``null`` or ``deflate``). ``api`` also stages the portal's resources in this run (their logs carry no
-    scan, so one staging per load is enough; staged names are never staged again).
+    ``codec`` compresses Avro blocks (``null`` or ``deflate``). ``api`` also stages the
+    portal's resources in this run (their logs carry no scan, so one staging per load is
+    enough; staged names are never staged again). ``source`` reads and stages only the
+    files under that source's folder.
     """
     spark = lake.spark
     attempt = uuid.uuid4().hex
@@ -250,6 +273,9 @@ def stage_run(
     prior = _prior_names(lake)
 
     scan = inputs.landing.filter(F.col("scan_id") == scan_id)
+    if source is not None:
+        scan = scan.filter(F.col("path").startswith(f"{source}/"))
+        registry = {name: schema for name, schema in registry.items() if name == source}
     listing = scan.select("scan_id", "path", "modified_at", "n_bytes").dropDuplicates(["path"])
     classified = classify_listing(listing, prior).persist()
 
@@ -259,7 +285,7 @@ def stage_run(
     new_files = classified.filter(F.col("status") == "new").join(contents, "path")
 
     has_schema = F.col("top_source").isin(list(registry)) if registry else F.lit(False)
-    if mode == "typed":
+    if mode == "typed" and registry:
         direct = new_files.filter(F.col("is_direct") & has_schema)
         checked = V.validate_files(direct, registry, schema_source="top_source")
         # Checkpoint the (content-free) result: it cuts the lineage holding the generated
@@ -411,8 +437,9 @@ def stage_run(
     stored = lake.stored("staged").filter(F.col("attempt") == attempt)
     lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
 
-    if not (exclusive and lake.committed_elsewhere("runs", [scan_id])):
-        lake.commit("runs", scan_id, attempt)
+    if not (exclusive and lake.staged_before(scan_id, source, reread=True)):
+        load_no = 1 + max((c.load_no or 0 for c in lake.log("runs")), default=0)
+        lake.commit("runs", [Commit(scan_id, attempt, source, load_no=load_no)])
     for df in (classified, decided, routes):
         df.unpersist()
     return attempt
@@ -492,7 +519,7 @@ def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id:
 # ---------------------------------------------------------------- promotion
 
 
-def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -> str:
+def promote_runs(lake: Lake, runs: list[Commit]) -> str:
     """Promote the files staged by committed runs into the archive; returns the attempt.
 
     Several pending runs are promoted in one job; each row keeps the run that
@@ -500,6 +527,7 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
     Staged Parquet files aren't promoted; the table ``skipped`` lists them.
     """
     attempt = uuid.uuid4().hex
+    run_attempts = [c.attempt for c in runs]
     pieces = []
     typed = lake.read("staged_typed", run_attempts)
     if typed is not None:
@@ -546,9 +574,8 @@ def promote_run(lake: Lake, scan_id: int | list[int], run_attempts: list[str]) -
         )
         lake.append(rows, "archive", ["source"])
         _record_superseded(lake, attempt)
-    ids = scan_id if isinstance(scan_id, list) else [scan_id]
-    if not lake.committed_elsewhere("promotions", ids):
-        lake.commit("promotions", scan_id, attempt)
+    if set(runs) <= set(lake.unpromoted(reread=True)):
+        lake.commit("promotions", [Commit(c.scan_id, attempt, run=c.attempt) for c in runs])
     return attempt
 
 
@@ -621,29 +648,32 @@ def ingest(
     promote: bool = True,
     stop_after: int | None = None,
     codec: str = "null",
+    scans: list[int] | None = None,
+    source: str | None = None,
 ) -> Lake:
-    """Run (or resume) the whole load over every landing scan in ascending order.
+    """Run (or resume) the load over the landing scans in ascending order.
 
     Safe to rerun: committed runs and promotions are skipped, and an interrupted
     attempt is redone under a new attempt id. ``stop_after`` stops after that many
-    new commits (staging or promotion), which is how a stop is simulated.
+    new commits (staging or promotion), which is how a stop is simulated. ``scans``
+    takes only these scans (default: all). ``source`` reads, stages and promotes only
+    that source; a later load of the same scan without it stages the others.
     """
     lake = Lake(spark, root)
     work_root(spark)  # runs checkpoint intermediate results; make sure there is a folder for them
-    scans = sorted(r.scan_id for r in inputs.landing.select("scan_id").distinct().collect())
+    if scans is None:
+        scans = [r.scan_id for r in inputs.landing.select("scan_id").distinct().collect()]
     steps = 0
-    api_pending = True
-    for k in scans:
-        if k not in {s for s, _ in lake.committed_runs()}:
+    api_pending = source in (None, inputs.api_source)
+    for k in sorted(scans):
+        if not lake.staged_before(k, source):
             if stop_after is not None and steps >= stop_after:
                 return lake
-            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec, exclusive=True)
+            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec, exclusive=True, source=source)
             api_pending = False
             steps += 1
     if promote:
-        promoted = {s for s, _ in lake.committed_promotions()}
-        pending = sorted({s for s, _ in lake.committed_runs()} - promoted)
+        pending = [c for c in lake.unpromoted() if source is None or c.source == source]
         if pending and not (stop_after is not None and steps >= stop_after):
-            attempts = [a for s, a in lake.committed_runs() if s in pending]
-            promote_run(lake, pending, attempts)
+            promote_runs(lake, pending)
     return lake

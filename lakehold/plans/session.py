@@ -79,8 +79,6 @@ def loaded_lake(spark: SparkSession, data_dir: str, mode: str = "typed") -> Lake
 def _load(spark: SparkSession, data_dir: str, mode: str, root: str) -> Lake:
     lake = Lake(spark, root)
     scans = {r.scan_id for r in read_table(spark, data_dir, "landing_files").select("scan_id").distinct().collect()}
-    staged = {s for s, _ in lake.committed_runs()}
-    promoted = {s for s, _ in lake.committed_promotions()}
-    if scans and scans <= staged and scans <= promoted:
+    if scans and all(map(lake.staged_before, scans)) and not lake.unpromoted():
         return lake
     return ingest(spark, root, load_inputs(spark, data_dir), mode=mode)

@@ -159,9 +159,9 @@ def test_stream_replay_stages_nothing_twice(spark):
         landing.filter(F.col("scan_id") == k).write.parquet(f"{root}/in/scan={k}")
     def run(ckpt):
         stream = spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in")
-        stage_arrivals(stream, f"{root}/lake", schemas, load_registry(schemas), ckpt).awaitTermination()
-        from lakehold.plans.ingest import Lake
-        return sorted((r.staged_name, r.kind, r.scan_id) for r in Lake(spark, f"{root}/lake").read("manifest").collect())
+        lake = stage_arrivals(stream, f"{root}/lake", schemas, load_registry(schemas), ckpt)
+        return sorted((r.staged_name, r.kind, r.scan_id) for r in lake.read("manifest").collect())
+
     first = run(f"{root}/ckpt")
     assert first == [
         ("items%json%a%2024-01-05%10-00-00.avro", "typed", 1),
@@ -172,6 +172,49 @@ def test_stream_replay_stages_nothing_twice(spark):
     assert run(f"{root}/ckpt-replay") == first
 
 
+def test_scan_spread_over_files_is_one_run_of_the_stream(spark):
+    # Made-up listing: the bad file comes last, and sends the whole source raw.
+    scan = [("items/a.json", 1, T1, b'[{"k": 1}]'), ("items/b.json", 1, T1, b"not json")]
+    schemas = _schemas(spark)
+    root = tempfile.mkdtemp()
+
+    def arrive(name, rows, complete):
+        _landing(spark, rows).coalesce(1).write.parquet(f"{root}/in/{name}")
+        stream = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        lake = stage_arrivals(stream, f"{root}/lake", schemas, load_registry(schemas), f"{root}/ckpt", complete)
+        found = lake.read("manifest")
+        return [] if found is None else sorted((r.origin, r.kind, r.scan_id) for r in found.collect())
+
+    assert arrive("first", scan[:1], False) == []
+    assert arrive("second", scan[1:], False) == []
+    staged = [("items/a.json", "raw", 1), ("items/b.json", "raw", 1)]
+    assert arrive("third", [("items/c.json", 2, T2, b"[]")], False) == staged
+    assert arrive("fourth", [("items/d.json", 2, T2, b"[]")], True) == [*staged, ("items/c.json", "typed", 2), ("items/d.json", "typed", 2)]
+
+
+def test_one_source_load_leaves_the_rest_to_the_full_load(spark):
+    landing = _landing(
+        spark,
+        [("items/a.json", 1, T1, b'[{"k": 1}]'), ("items/b.json", 2, T2, b"[]"), ("other/z.bin", 1, T1, b"\x00"), ("itemsX/y", 1, T1, b"y")],
+    )
+    schemas = _schemas(spark)
+    inputs, root = LoadInputs(landing, schemas, load_registry(schemas)), tempfile.mkdtemp()
+
+    def load(**options):
+        lake = ingest(spark, root, inputs, **options)
+        assert not lake.unpromoted()
+        number = {c.attempt: c.load_no for c in lake.log("runs")}
+        staged = {r.origin: number[r.attempt] for r in lake.read("manifest").collect()}
+        assert read_archive(lake).count() == len(staged)
+        return staged
+
+    assert load(scans=[1], source="other") == {"other/z.bin": 1}
+    assert load(scans=[1], source="items") == {"other/z.bin": 1, "items/a.json": 2}
+    full = {"other/z.bin": 1, "items/a.json": 2, "itemsX/y": 3, "items/b.json": 4}
+    assert load() == full
+    assert load(source="items") == full
+
+
 def test_deflate_staging_round_trips(spark):
     from lakehold.sources import avro_codec
 
