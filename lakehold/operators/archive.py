@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakehold.functions import lineage as L
+
 FILE_KEYS = ["source", "file_format", "stem"]
 
 
@@ -57,6 +59,33 @@ def source_stats(archive: DataFrame) -> DataFrame:
     )
 
 
+def trace_files(report: DataFrame, archive: DataFrame, manifest: DataFrame, landing: DataFrame) -> DataFrame:
+    """What became of every listed file, and whether the archive can give its content back.
+
+    ``report``: the load's file report; ``manifest``: what each staged name was made from.
+    A file is recoverable if the archive row under its key was made from the same bytes.
+    Bytes are hashed where they are read; only hashes are joined.
+    """
+    hashed = landing.select("scan_id", "path", F.sha2("content", 256).alias("sha")).distinct()
+    made_from = manifest.select("staged_name", "scan_id", F.col("origin").alias("path")).join(hashed, ["scan_id", "path"])
+    held = (
+        archive.select("row_key", "staged_name")
+        .join(made_from.select("staged_name", F.col("sha").alias("held_sha")), "staged_name", "left")
+        .select(F.col("row_key").alias("held_key"), "held_sha")
+    )
+    key = L.row_key(F.col("source"), F.col("file_format"), F.col("stem"), F.col("version_ts"))
+    outcome = F.when(F.col("status") == "already_staged", F.col("status")).otherwise(F.col("outcome"))
+    return (
+        report.select("scan_id", "path", outcome.alias("outcome"), key.alias("key"))
+        .join(hashed, ["scan_id", "path"])
+        .join(held, F.col("key") == F.col("held_key"), "left")
+        .select(
+            "scan_id", "path", "outcome", F.col("held_key").alias("row_key"),
+            F.coalesce(F.col("sha") == F.col("held_sha"), F.lit(False)).alias("recoverable"),
+        )
+    )
+
+
 def cells(archive: DataFrame) -> DataFrame:
     """The archive as (row_key, column, value) cells, absent cells left out, ordered by key then column."""
     m = F.create_map(

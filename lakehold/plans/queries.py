@@ -17,8 +17,8 @@ from lakehold.operators import analytics as AN
 from lakehold.operators import archive as AR
 from lakehold.operators import files as FL
 from lakehold.operators.schemas import bind_source_schema as _bind, load_registry
-from lakehold.plans.ingest import API_SOURCE, Lake, read_archive, route_report
-from lakehold.plans.session import loaded_lake, work_root
+from lakehold.plans.ingest import API_SOURCE, Lake, ingest, read_archive, route_report
+from lakehold.plans.session import lake_root, load_inputs, loaded_lake, work_root
 from lakehold.sources import avro as A
 from lakehold.sources import catalogue as C
 from lakehold.sources import landing as LD
@@ -226,6 +226,12 @@ def immigration_by_neighbourhood(spark: SparkSession, d: str) -> DataFrame:
     return AN.immigration_by_neighbourhood(used)
 
 
+def complete_immigration_series(spark: SparkSession, d: str) -> DataFrame:
+    """The capital's immigration rates; years that the portal lacks come from files downloaded by hand."""
+    files = (F.col("source") == "other_files") & (F.col("file_format") == "csv") & F.contains("stem", F.lit("immigration_rate"))
+    return AN.completed_immigration_series(immigration_by_neighbourhood(spark, d), _archive(spark, d, files), "capital")
+
+
 def convert_api_parquet(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     from lakehold.operators.export import convert_api_parquet as _conv
 
@@ -356,6 +362,23 @@ def ingest_run_summary(spark: SparkSession, d: str) -> DataFrame:
     return out.join(recs, "scan_id", "left").withColumn("n_records", F.coalesce("n_records", F.lit(0)).cast("bigint"))
 
 
+def ingest_one_source(spark: SparkSession, d: str, source: str) -> DataFrame:
+    """Load each scan in two steps, first ``source`` alone and then the rest; the staged files with their load."""
+    inputs, root = load_inputs(spark, d), lake_root(spark, d, f"{source}-first")
+    for k in sorted(r.scan_id for r in inputs.landing.select("scan_id").distinct().collect()):
+        ingest(spark, root, inputs, scans=[k], source=source)
+        lake = ingest(spark, root, inputs, scans=[k])
+    loads = spark.createDataFrame([(c.attempt, c.load_no) for c in lake.log("runs")], "attempt string, load_no int")
+    # one row per load
+    return _manifest(lake).join(F.broadcast(loads), "attempt").select("staged_name", "kind", "source", "scan_id", "load_no")
+
+
+def trace_landing_files(spark: SparkSession, d: str) -> DataFrame:
+    """Every listed file's outcome, its archive row, and whether that row can give its content back."""
+    lake = _lake(spark, d)
+    return AR.trace_files(_file_report(lake), _archive(spark, d), _manifest(lake), _t(spark, d, "landing_files"))
+
+
 def route_by_extension(spark: SparkSession, d: str) -> DataFrame:
     typed_lake = _manifest(_lake(spark, d)).filter(~_is_api()).select("staged_name", "kind", "file_format")
     raw_lake = _manifest(_lake(spark, d, "raw")).filter(~_is_api()).select("staged_name", "kind", "file_format")
