@@ -14,9 +14,12 @@ from lakehold.llm.storage import written
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognizable language: null, or no letters."""
+    """Drop documents without text in a language: null, or no letters.
+
+    Where no document names its language, none can be told apart, and all with letters stay.
+    """
     found = language.language_column(F.col("text"), language.learn_languages(docs))["lang_pred"]
-    return docs.withColumn("_found", found).filter(F.col("_found") != language.UNKNOWN).select(docs.columns)
+    return docs.withColumn("_found", found).filter(~F.col("_found").eqNullSafe(language.UNKNOWN)).select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identified_language
 from lakehold.llm import digests, language, toxicity, urls, warc
 from lakehold.llm.queries import id_fold, table
 from lakehold.llm.storage import fresh_folder
@@ -31,6 +32,12 @@ def test_language_of_odd_texts(spark):
     assert found == ["und", "und", "und", "en", "en"]
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "the cat and the dog", None), (2, "12 $$", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in identified_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_toxicity_of_held_out_documents(spark, folder):
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     model = toxicity.learn_toxicity(docs, labels.filter(id_fold(5) != 0))
