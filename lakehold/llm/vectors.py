@@ -2,14 +2,14 @@
 
 Iterative quantization learns rotations under which the signs of a vector's components make
 a balanced binary code. Codes are cut into substrings, one hash table each; near vectors
-agree in at least one substring. Vectors that meet in a table are compared by their exact
+agree in at least one substring. The more the vectors of a table have in common, the less
+their codes tell near ones apart, so trial pairs decide how many substrings there are. Vectors that meet in a table are compared by their exact
 cosine, and each pair counts in the first table it meets in only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,11 @@ from lakehold.llm.storage import written
 from lakehold.operators.components import connected_components
 
 SUBSTRING = 16
-TABLES = 12
+#: Axes of the greatest spread that one rotation turns.
+AXES = 192
+#: Tables are added until this share of pairs at the least cosine meets, or there are MOST_TABLES.
+MEETING = 0.95
+MOST_TABLES = 256
 BLOCK = 1024
 
 
@@ -31,24 +35,39 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_rotations(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection (dimensions x bits) for TABLES substrings, from unit vectors.
+def _trial_pairs(units: np.ndarray, least: float, number: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs at cosine ``least``: vectors of the sample, each turned towards another one."""
+    one, to = units[np.random.default_rng(12).integers(0, len(units), (2, number))]
+    away = to - one * np.einsum("ij,ij->i", one, to)[:, None]
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return one, _units(least * one + (1 - least**2) ** 0.5 * away)
 
-    One rotation gives as many bits as there are dimensions; more bits take more rotations,
+
+def learn_rotations(sample: np.ndarray, least: float, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and projection (dimensions x bits) for as many substrings as pairs at cosine ``least`` need, from unit vectors.
+
+    One rotation gives as many bits as there are axes; more bits take more rotations,
     each learned from its own random start.
     """
-    bits, rng = SUBSTRING * TABLES, np.random.default_rng(11)
-    mean = sample.mean(0)
+    rng, mean = np.random.default_rng(11), sample.mean(0)
     _, _, axes = np.linalg.svd(sample - mean, full_matrices=False)
-    axes = axes[:bits].T
-    seen, parts = (sample - mean) @ axes, []
-    for _ in range(ceil(bits / axes.shape[1])):
+    axes = axes[:AXES].T
+    seen, projection = (sample - mean) @ axes, np.empty((sample.shape[1], 0))
+    one, other = _trial_pairs(sample, least)
+    while True:
         turn, _ = np.linalg.qr(rng.normal(size=(axes.shape[1], axes.shape[1])))
         for _ in range(rounds):
             left, _, right = np.linalg.svd(np.sign(seen @ turn).T @ seen)
             turn = (left @ right).T
-        parts.append(axes @ turn)
-    return mean, np.hstack(parts)[:, :bits]
+        projection = np.hstack([projection, axes @ turn])
+        tables = min(projection.shape[1] // SUBSTRING, MOST_TABLES)
+        if not tables:
+            continue
+        ready = projection[:, : SUBSTRING * tables]
+        alike = _substrings(one, mean, ready) == _substrings(other, mean, ready)
+        short = int((np.logical_or.accumulate(alike, axis=1).mean(0) < MEETING).sum())
+        if short < tables or tables == MOST_TABLES:
+            return mean, ready[:, : SUBSTRING * min(short + 1, tables)]
 
 
 def _substrings(units: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
@@ -118,7 +137,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
     Returns (vec_id, n_links, component_id, kept) per row: how many other rows the vector links
     to, the smallest vec_id that links lead to, and whether that is its own. Rotations are
     learned from at most ``sample`` distinct vectors; all are indexed. Every reported link was
-    checked; a few of the pairs just above ``least`` may be missed. Null vectors, zero vectors,
+    checked; about one in twenty of the pairs just above ``least`` may be missed, and more if
+    the vectors' mean cosine comes near ``least``. Null vectors, zero vectors,
     those with null or non-finite components or of another length than most link with nothing.
     Equal vectors are compared once for all copies. Rows that repeat an id count as copies.
     """
@@ -135,7 +155,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
 
     alike = groups.filter(F.size("vector") == usual["n"])
     drawn = alike.orderBy(F.xxhash64("node"), "node").limit(sample).select("vector").toArrow()
-    mean, projection = learn_rotations(_units(np.array(drawn["vector"].to_pylist())))
+    mean, projection = learn_rotations(_units(np.array(drawn["vector"].to_pylist())), least)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

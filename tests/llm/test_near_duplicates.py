@@ -78,6 +78,20 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def test_pairs_near_the_threshold_meet_despite_a_common_direction(spark):
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    common = unit(rng.normal(size=64))
+    one = unit(0.7**0.5 * common + 0.3**0.5 * unit(rng.normal(size=(1500, 64))))
+    away = rng.normal(size=one.shape)
+    away = unit(away - one * (one * away).sum(1, keepdims=True))
+    cosine = rng.uniform(0.9501, 0.97, (1500, 1))
+    rows = np.concatenate([one, cosine * one + (1 - cosine**2) ** 0.5 * away])
+    found = vectors.near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")).collect()
+    near = rows @ rows.T >= 0.95
+    assert sum(r.n_links for r in found) >= 0.9 * (near.sum() - len(rows))
+
+
 def test_embeddings_without_any_sound_vector(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<double>")
     assert {(r.vec_id, r.n_links, r.kept) for r in vectors.near_vectors(rows).collect()} == {(1, 0, True), (2, 0, True)}
