@@ -39,24 +39,32 @@ class WordIds:
 
     A tokenizer that drops white space and splits words from punctuation gives a text's ids
     as those of its parts in order. Parts seen first stay in memory (the frequent ones come
-    early); others are encoded once per block of texts.
+    early); others are encoded once per block of texts. Added tokens such as ``<|endoftext|>``
+    are found before anything is split or lower-cased, so texts that hold one in any case are
+    encoded whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
+        self.added = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text. ``texts`` should be some megabytes at most."""
-        split = [TRAILING_MARKS.sub(rb" \1", t.lower()).split() for t in texts]
+        lowered = [t.lower() for t in texts]
+        whole = [any(a in t for a in self.added) for t in lowered]
+        split = [[] if w else TRAILING_MARKS.sub(rb" \1", t).split() for t, w in zip(lowered, whole, strict=True)]
         new = list({w for words in split for w in words if w not in self.known})
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)}
+        fresh = dict(zip(new, self._ids(new), strict=True))
         if len(self.known) + len(fresh) <= CACHED_WORDS:
             self.known.update(fresh)
             fresh = self.known
         else:
             fresh = ChainMap(self.known, fresh)
-        return (b"".join(map(fresh.__getitem__, words)) for words in split)
+        return (self._ids([t])[0] if w else b"".join(map(fresh.__getitem__, words)) for t, w, words in zip(texts, whole, split, strict=True))
 
 
 def blocks(texts: list[bytes | None], size: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:

@@ -13,6 +13,8 @@ from lakehold.llm.storage import written
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", " ", "It's here... isn't it?!", "Ünïcode wörds, “quoted” – é   x　y", "a.b,c. d.\n\ne", "word " * 3000, "###$$$ 12345 x9y"]
+#: Made up: texts that quote the tokenizer's own marks.
+TEXTS += ["end <|endoftext|> next", "an<|ENDOFTEXT|>other", "<|startoftext|>A b.<|endoftext|>", "<|EndOfText|> and <|endoftext|>", "a <|b|> c"]
 
 
 def test_pieces_hold_the_tokenizers_ids(spark):
