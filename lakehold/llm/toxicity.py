@@ -7,7 +7,7 @@ mention of a group can so count for more than both words alone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -92,8 +92,13 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 1024, steps: int
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) -> ToxicityModel:
-    """Fit on at most ``per_label`` documents of each label (doc_id, toxic 0/1), picked by a hash of their id."""
+    """Fit on at most ``per_label`` documents of each label (doc_id, toxic 0/1), picked by a hash of their id.
+
+    The bias is set back to the labels' shares among all rows, which the sample may not keep.
+    """
     known = labels.filter("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    clean_rate, toxic_rate = (min(1.0, per_label / counts.get(k, 1)) for k in (0, 1))
     order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("toxicity"))
     pick = [known.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(per_label) for k in (0, 1)]
 
@@ -106,7 +111,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     rows = sample.select("toxic", hashed(F.col("text").cast("binary"))).toArrow()
     found = rows.column(1).combine_chunks()
     texts = np.split(found.flatten().to_numpy().astype(np.int64), found.offsets.to_numpy()[1:-1] - found.offsets[0].as_py()) if len(rows) else []
-    return fit(texts, rows["toxic"].to_numpy().astype(np.int64))
+    model = fit(texts, rows["toxic"].to_numpy().astype(np.int64))
+    return replace(model, bias=model.bias - float(np.log(toxic_rate / clean_rate)))
 
 
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:

@@ -47,6 +47,13 @@ def test_toxicity_of_held_out_documents(spark, folder):
     assert np.mean([r.s >= 0.5 for r in rows if not r.toxic]) < 0.01
 
 
+def test_toxicity_of_a_sample_keeps_the_real_share(spark):
+    """Made-up texts that tell nothing about their label; a tenth are toxic."""
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'some words' AS text", "int(id % 10 = 0) AS toxic")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), per_label=100)
+    assert abs(model.score(toxicity.terms(b"some words")) - 0.1) < 0.03
+
+
 def test_pairs_of_terms_count_together():
     """Made-up words: either alone is harmless, both together are toxic."""
     rng, rows, labels = np.random.default_rng(8), [], []
