@@ -89,4 +89,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's wording is in the corpus."""
-    return scoring.backoff_scores(table(spark, folder, "documents"))
+    return scoring.backoff_scores(table(spark, folder, "documents"), order=3)

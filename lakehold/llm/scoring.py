@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lakehold.llm.packing import blocks
 
 BACKOFF = 0.4
-PART_BYTES = 1 << 23
+#: Text whose n-grams of one length a range of hashes holds; longer n-grams make ranges narrower.
+PART_BYTES = 1 << 24
 #: All words of the corpus are counted under this hash.
 TOTAL = np.uint64(0)
 #: Hash bytes that travel; the range a packet belongs to gives further bits. As ranges hold equal
@@ -117,7 +118,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(1, ceil(log2(max(1, size / PART_BYTES))))
+    bits = max(1, ceil(log2(max(1, order * size / PART_BYTES))))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32

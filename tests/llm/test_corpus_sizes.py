@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakehold.llm import packing, scoring
+from lakehold.llm import packing, queries, scoring
 from lakehold.llm.mixing import Mix, repeating_weights
-from lakehold.llm.storage import written
+from lakehold.llm.storage import fresh_folder, written
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", " ", "It's here... isn't it?!", "Ünïcode wörds, “quoted” – é   x　y", "a.b,c. d.\n\ne", "word " * 3000, "###$$$ 12345 x9y"]
@@ -79,6 +79,15 @@ def test_mix_meets_its_targets(spark):
     assert mixed == Counter({i: r.copies for i, r in shares.items() if r.copies})
 
 
+def test_odd_wording_of_common_pairs_scores_lower(spark):
+    """All pairs of words in the last two texts are equally common; only the first one's three words are."""
+    texts = ["a b c"] * 4 + ["d b e"] * 4 + ["a b c", "a b e"]
+    folder = fresh_folder(spark, "texts")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in queries.corpus_scores(spark, folder).collect()}
+    assert math.isclose(found[8] - found[9], math.log(5 / 6) - math.log(0.4 * 5 / 10), rel_tol=1e-6)
+
+
 def test_backoff_scores_match_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(scoring, "PART_BYTES", 500)
     rng = np.random.default_rng(7)
