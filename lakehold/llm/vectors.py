@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +110,11 @@ def _compared(members: DataFrame, least: float, dtype: str) -> DataFrame:
             yield from found(pa.Table.from_batches(held))
 
     def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        size = pc.binary_length(rows["vector"])
+        for n in pc.unique(size):  # a group's vectors have one length
+            yield from found_alike(rows.filter(pc.equal(size, n)))
+
+    def found_alike(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return
         node, copies, table = (rows[c].to_numpy() for c in ("node", "copies", "table"))
@@ -136,10 +142,11 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
 
     Returns (vec_id, n_links, component_id, kept) per row: how many other rows the vector links
     to, the smallest vec_id that links lead to, and whether that is its own. Rotations are
-    learned from at most ``sample`` distinct vectors; all are indexed. Every reported link was
+    learned from at most ``sample`` distinct vectors of each length; all are indexed, and those
+    of one length are compared. Where a length has few vectors, all its pairs are. Every reported link was
     checked; about one in twenty of the pairs just above ``least`` may be missed, and more if
-    the vectors' mean cosine comes near ``least``. Null vectors, zero vectors,
-    those with null or non-finite components or of another length than most link with nothing.
+    the vectors' mean cosine comes near ``least``. Null vectors, zero vectors
+    and those with null or non-finite components link with nothing.
     Equal vectors are compared once for all copies. Rows that repeat an id count as copies.
     """
     spark, vector = embeddings.sparkSession, F.col("embedding")
@@ -148,19 +155,21 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
     sound = F.coalesce(sound, F.lit(False))
     groups = embeddings.filter(sound & F.col("vec_id").isNotNull()).groupBy(vector.alias("vector"))
     groups = written(groups.agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
-    usual = groups.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    lengths = {r["n"]: r["count"] for r in groups.groupBy(F.size("vector").alias("n")).count().collect()}
     rows = embeddings.select("vec_id", F.when(sound, vector).alias("embedding"))
-    if usual is None:
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    alike = groups.filter(F.size("vector") == usual["n"])
-    drawn = alike.orderBy(F.xxhash64("node"), "node").limit(sample).select("vector").toArrow()
-    mean, projection = learn_rotations(_units(np.array(drawn["vector"].to_pylist())), least)
+    learned = {}
+    for n in (n for n, count in lengths.items() if count > BLOCK):
+        drawn = groups.filter(F.size("vector") == n).orderBy(F.xxhash64("node"), "node").limit(sample).select("vector").toArrow()
+        learned[n] = learn_rotations(_units(np.array(drawn["vector"].to_pylist())), least)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.filter(pc.equal(size, n)) for b in batches for size in [pc.list_value_length(b["vector"])] for n in pc.unique(size)):
             vectors = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            codes = _substrings(_units(vectors), mean, projection)
+            # few vectors share one code and so meet in one bucket
+            codes = _substrings(_units(vectors), *learned[vectors.shape[1]]) if vectors.shape[1] in learned else np.zeros((len(batch), 1), np.uint16)
             columns = [
                 batch["node"],
                 batch["copies"],
@@ -170,10 +179,11 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
             ]
             yield pa.RecordBatch.from_arrays(columns, ["node", "copies", "vector", "codes", "keys"])
 
-    coded = written(alike.mapInArrow(encode, "node long, copies long, vector binary, codes binary, keys array<int>"), "codes")
-    group = (F.col("table") * (1 << SUBSTRING) + F.col("key")).cast("long").alias("bucket")
+    coded = written(groups.mapInArrow(encode, "node long, copies long, vector binary, codes binary, keys array<int>"), "codes")
+    table = F.octet_length("vector").cast("long") * MOST_TABLES + F.col("table")
+    group = (table * (1 << SUBSTRING) + F.col("key")).alias("bucket")
     members = coded.select("node", "copies", "vector", "codes", F.posexplode("keys").alias("table", "key")).withColumn("bucket", group)
-    full = coded.select(F.posexplode("keys").alias("table", "key")).groupBy(group).count().filter(F.col("count") > BLOCK)
+    full = coded.select("vector", F.posexplode("keys").alias("table", "key")).groupBy(group).count().filter(F.col("count") > BLOCK)
     full = written(full.select(F.col("bucket").alias("full"), F.ceil(F.col("count") / BLOCK).alias("parts")), "buckets")
     members = members.join(full, F.col("bucket") == F.col("full"), "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))

@@ -92,6 +92,20 @@ def test_pairs_near_the_threshold_meet_despite_a_common_direction(spark):
     assert sum(r.n_links for r in found) >= 0.9 * (near.sum() - len(rows))
 
 
+def test_embeddings_link_within_every_length(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 8)  # two lengths have more vectors, one has fewer
+    rng, rows = np.random.default_rng(10), []
+    for size, number in ((32, 30), (24, 20), (5, 3)):
+        base = rng.normal(size=(number, size))
+        rows += [v.tolist() for v in np.concatenate([base, base * 2 + 0.01])]
+    found = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    first = 0
+    for number in (30, 20, 3):
+        for i in range(first, first + number):
+            assert found[i].n_links >= 1 and found[i].component_id == found[i + number].component_id
+        first += 2 * number
+
+
 def test_embeddings_without_any_sound_vector(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<double>")
     assert {(r.vec_id, r.n_links, r.kept) for r in vectors.near_vectors(rows).collect()} == {(1, 0, True), (2, 0, True)}
