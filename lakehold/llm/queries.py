@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm import language, mixing, packing, scoring, simhash, toxicity, urls, vectors, warc
+from lakehold.llm import language, mixing, packing, pieces, scoring, simhash, toxicity, urls, vectors, warc
 from lakehold.llm.storage import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = [
@@ -90,3 +91,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's wording is in the corpus."""
     return scoring.backoff_scores(table(spark, folder, "documents"), order=3)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.encoded_column(F.col("text"), path)["ids"].alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded_column(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
