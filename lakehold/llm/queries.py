@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm import language, mixing, packing, pieces, scoring, simhash, toxicity, urls, vectors, warc
+from lakehold.llm import audit, clusters, language, mixing, packing, pieces, scoring, simhash, toxicity, urls, vectors, warc
 from lakehold.llm.storage import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -103,3 +103,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(pieces.decoded_column(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters."""
+    found = clusters.cluster_vectors(table(spark, folder, "embeddings"), dimensions=64, scale=256, k=40, rounds=5, seed=2)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
