@@ -99,9 +99,8 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     over all orders.
 
     A null text is empty. Rows count each on their own, also where they repeat an id; they
-    aren't copies of each other. Rows without an id never fail E
-    and have no labels. Labels that repeat an id count if
-    any of them says 1. No documents give no rows.
+    aren't copies of each other. Rows without an id never fail E and have no labels. Labels that
+    repeat an id count if any of them says 1. No documents give no rows.
     """
 
     def count(table: pa.Table) -> pa.Table:

@@ -15,14 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from lakehold.llm.packing import blocks
+
 SPACE = "▁"  # stands for a space in pieces
-ENCODED = "struct<ids:array<int>,starts:array<int>,ends:array<int>>"
 
 
 class CharacterMap:
@@ -100,7 +101,6 @@ class Pieces:
         plain = type(self.rules)(add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False)
         proto.normalizer_spec.CopyFrom(plain)
         self.segmenter = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.decoder = SentencePieceProcessor(model_proto=model)
 
     def normalized(self, text: bytes) -> tuple[str, np.ndarray]:
         """The normalized text, and for each of its bytes (and its end) the place in ``text`` it came from."""
@@ -136,32 +136,41 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(maxsize=2)
+def _library(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     places = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(np.concatenate(values).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(np.concatenate(values), pa.int32()))
 
 
-def encoded_column(text: Column, model_path: str, add_end: bool = True) -> Column:
-    """ids, starts and ends of the pieces of whole texts, as the ``sentencepiece`` library encodes them without sampling.
+def encoded_texts(docs: DataFrame, model_path: str, add_end: bool = True) -> DataFrame:
+    """Encode whole texts as the ``sentencepiece`` library does without sampling: (doc_id, ids, starts, ends).
 
-    ``starts`` and ``ends`` are places in the text's UTF-8 bytes. Pieces that share one replaced
-    character all start with it; a piece that only holds the space put before a text is empty.
-    ``add_end`` appends the model's end id with an empty span. A null text counts as empty and
-    has no other piece.
+    ``starts`` and ``ends`` are each piece's places in the text's UTF-8 bytes. Pieces that share one
+    replaced character all start with it; a piece that only holds the space put before a text is
+    empty. ``add_end`` appends the model's end id with an empty span. A null text counts as empty
+    and has no other piece. There is one row for each of ``docs``, repeated ones too.
     """
     with open(model_path, "rb") as f:
         model = f.read()
 
-    @arrow_udf(ENCODED)
-    def encoded(texts: pa.Array) -> pa.Array:
-        pieces, columns = _pieces(model), ([], [], [])
-        end = [pieces.decoder.eos_id()] if add_end else []
-        for text in (t.as_py() or b"" for t in texts):
-            for column, values, last in zip(columns, pieces.encode(text), (end, [len(text)] * len(end), [len(text)] * len(end)), strict=True):
-                column.append(np.append(values, last).astype(np.int32))
-        return pa.StructArray.from_arrays([_lists(c) if c else pa.array([], pa.list_(pa.int32())) for c in columns], ["ids", "starts", "ends"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, end = _pieces(model), [_library(model).eos_id()] if add_end else []
+        for batch in batches:
+            for first, texts in blocks(batch["text"].to_pylist()):
+                columns = ([], [], [])
+                for text in texts:
+                    last = [len(text)] * len(end)
+                    for column, found, more in zip(columns, pieces.encode(text), (end, last, last), strict=True):
+                        column.append(np.append(found, more).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), *map(_lists, columns)], ["doc_id", "ids", "starts", "ends"])
 
-    return encoded.asNondeterministic()(F.make_valid_utf8(text).cast("binary"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
+    return texts.mapInArrow(encode, f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>")
 
 
 def decoded_column(ids: Column, model_path: str) -> Column:
@@ -171,12 +180,7 @@ def decoded_column(ids: Column, model_path: str) -> Column:
 
     @arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        decoder = _pieces(model).decoder
-        return pa.array((None if r is None else decoder.decode(r.tolist()) for r in _numbers(rows)), pa.string())
+        library = _library(model)
+        return pa.array((library.decode(r.as_py()) if r.is_valid else None for r in rows), pa.string())
 
     return decoded(ids)
-
-
-def _numbers(rows: pa.Array) -> Iterator[np.ndarray | None]:
-    for row in rows:
-        yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else None

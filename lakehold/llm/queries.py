@@ -96,7 +96,7 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = table(spark, folder, "documents").select("doc_id", pieces.encoded_column(F.col("text"), path)["ids"].alias("ids"))
+    encoded = pieces.encoded_texts(table(spark, folder, "documents"), path)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from lakehold.llm.pieces import Pieces, decoded_column, encoded_column
+from lakehold.llm.pieces import Pieces, decoded_column, encoded_texts
 from lakehold.llm.queries import encoded_documents
 
 # Made up for the test: odd spaces, marks that a character map replaces, byte fallback and pieces' own names.
@@ -77,16 +77,17 @@ def test_spans_of_plain_text_cover_it():
     assert len(ids) == len(starts)
 
 
-def test_columns(spark):
+def test_texts_and_back(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None, TEXTS[3]])], "doc_id long, text string")
-    found = docs.select("doc_id", "text", encoded_column(F.col("text"), model_path()).alias("e"))
-    rows = found.select("*", decoded_column(F.col("e.ids"), model_path()).alias("decoded")).orderBy("doc_id").collect()
+    found = docs.join(encoded_texts(docs, model_path()), "doc_id")
+    rows = found.withColumn("decoded", decoded_column(F.col("ids"), model_path())).collect()
+    assert len(rows) == len(TEXTS) + 2
     library = SentencePieceProcessor(model_file=model_path())
     for row in rows:
         ids = library.encode(row.text or "", add_eos=True)
-        assert row.e.ids == ids and row.decoded == library.decode(ids)
-        assert row.e.starts[-1] == row.e.ends[-1] == len((row.text or "").encode())
-    assert docs.limit(0).select(encoded_column(F.col("text"), model_path())).collect() == []
+        assert row.ids == ids and row.decoded == library.decode(ids)
+        assert row.starts[-1] == row.ends[-1] == len((row.text or "").encode())
+    assert encoded_texts(docs.limit(0), model_path()).collect() == []
     assert docs.limit(1).select(decoded_column(F.lit(None).cast("array<int>"), model_path())).first()[0] is None
 
 
