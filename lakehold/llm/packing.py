@@ -24,24 +24,19 @@ from tokenizers import Tokenizer
 from lakehold.llm.storage import written
 
 GROUP_ROWS = 50_000
-CACHED_WORDS = 1_000_000
-#: Marks after a letter and before white space: a token of their own. Apostrophes may belong to one ('s).
-TRAILING_MARKS = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=\s|\Z)")
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+CACHED_WORDS = 500_000
+#: Letters and the marks after them are two tokens' worth of text. Apostrophes may belong to letters ('s).
+PLAIN_WORD = re.compile(rb"([a-z]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordIds:
     """Token ids, as little-endian unsigned 32-bit bytes, of whole texts.
 
     A tokenizer that drops white space and splits words from punctuation gives a text's ids
-    as those of its parts in order. Parts seen first stay in memory (the frequent ones come
-    early); others are encoded once per block of texts. Added tokens such as ``<|endoftext|>``
-    are found before anything is split or lower-cased, so texts that hold one in any case are
-    encoded whole.
+    as those of its words in order. Words seen first stay in memory (the frequent ones come
+    early); others are encoded once per block of texts. Plain words need no normalizing and go
+    straight to the tokenizer's merges. Added tokens such as ``<|endoftext|>`` are found before
+    anything is split or lower-cased, so texts that hold one in any case are encoded whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -52,13 +47,21 @@ class WordIds:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _merged(self, part: bytes) -> bytes:
+        return self.known.get(part) or np.array([t.id for t in self.tokenizer.model.tokenize(part.decode())], "<u4").tobytes() if part else b""
+
+    def _fresh(self, words: list[bytes]) -> dict[bytes, bytes]:
+        plain = [PLAIN_WORD.fullmatch(w) for w in words]
+        other = [w for w, p in zip(words, plain, strict=True) if not p]
+        found = dict(zip(other, self._ids(other), strict=True))
+        return found | {p[0]: self._merged(p[1]) + self._merged(p[2]) for p in plain if p}
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text. ``texts`` should be some megabytes at most."""
         lowered = [t.lower() for t in texts]
         whole = [any(a in t for a in self.added) for t in lowered]
-        split = [[] if w else TRAILING_MARKS.sub(rb" \1", t).split() for t, w in zip(lowered, whole, strict=True)]
-        new = list({w for words in split for w in words if w not in self.known})
-        fresh = dict(zip(new, self._ids(new), strict=True))
+        split = [[] if w else t.split() for t, w in zip(lowered, whole, strict=True)]
+        fresh = self._fresh(list({w for words in split for w in words if w not in self.known}))
         if len(self.known) + len(fresh) <= CACHED_WORDS:
             self.known.update(fresh)
             fresh = self.known
@@ -67,6 +70,12 @@ class WordIds:
         return (self._ids([t])[0] if w else b"".join(map(fresh.__getitem__, words)) for t, w, words in zip(texts, whole, split, strict=True))
 
 
+@lru_cache(maxsize=2)
+def _word_ids(definition: str) -> WordIds:
+    """One for all tasks of a Python worker, which so share the words in memory."""
+    return WordIds(Tokenizer.from_str(definition))
+
+
 def blocks(texts: list[bytes | None], size: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
     """Split ``texts`` into runs of about ``size`` bytes, each with its first place; null is empty."""
     first, block, held = 0, [], 0
@@ -92,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = WordIds(_tokenizer(definition))
+        words = _word_ids(definition)
         for batch in batches:
             for first, texts in blocks(batch["text"].to_pylist()):
                 rows = [
