@@ -7,7 +7,7 @@ mention of a group can so count for more than both words alone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 HASH_BITS = 20
+#: Highest bias of a model that can't tell texts apart: a score of 0.25, so that none counts as toxic.
+UNTOLD = -1.0986
 FACTORS = 8
 #: ASCII marks and controls end a word; letters, digits and longer characters form it.
 WORD_BYTES = bytes(i if i >= 0x80 or chr(i).isalnum() else 0x20 for i in range(256))
@@ -47,17 +49,19 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 1024, steps: int = 1500) -> ToxicityModel:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 1024, steps: int = 1500, shift: float = 0.0) -> ToxicityModel:
     """Train on hashed terms and 0/1 labels, with AdaGrad on the log loss, for about ``steps`` batches.
 
     Only the ``kept`` terms that best tell the labels apart (by the chi-squared statistic)
-    take part. Without examples of both labels, every text gets the same score.
+    take part. ``shift`` is added to the learned bias. Without examples of both labels or without
+    telling terms, every text gets the same score, of 0.25 at most.
     """
     place = np.full(1 << HASH_BITS, -1, np.int32)
     yes, n = float(toxic.sum()), float(len(toxic))
     bias = float(np.log((yes + 0.5) / (n - yes + 0.5)))
+    untold = ToxicityModel(place, min(bias + shift, UNTOLD), np.zeros(1), np.zeros((1, FACTORS)))
     if not 0 < yes < n:
-        return ToxicityModel(place, bias, np.zeros(1), np.zeros((1, FACTORS)))
+        return untold
     doc, term = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
     seen = np.bincount(term, minlength=len(place)).astype(float)
     with_toxic = np.bincount(term, toxic[doc].astype(float), len(place))
@@ -65,6 +69,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 1024, steps: int
     spread = expected * (1 - yes / n) * (1 - seen / n) + 1e-9
     chosen = np.argsort(-np.where(seen >= 5, (with_toxic - expected) ** 2 / spread, 0), kind="stable")[:kept]
     chosen = chosen[seen[chosen] >= 5]
+    if not len(chosen):
+        return untold
     place[chosen] = np.arange(len(chosen))
     at, rng = place[term], np.random.default_rng(7)
     doc, at = doc[at >= 0], at[at >= 0]
@@ -88,7 +94,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 1024, steps: int
             w -= 0.3 * w_step / np.sqrt(w_sum)
             v -= 0.03 * v_step / np.sqrt(v_sum)
             bias -= 0.3 * error.sum() / np.sqrt(b_sum)
-    return ToxicityModel(place, bias, w, v)
+    return ToxicityModel(place, bias + shift, w, v)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) -> ToxicityModel:
@@ -111,8 +117,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     rows = sample.select("toxic", hashed(F.col("text").cast("binary"))).toArrow()
     found = rows.column(1).combine_chunks()
     texts = np.split(found.flatten().to_numpy().astype(np.int64), found.offsets.to_numpy()[1:-1] - found.offsets[0].as_py()) if len(rows) else []
-    model = fit(texts, rows["toxic"].to_numpy().astype(np.int64))
-    return replace(model, bias=model.bias - float(np.log(toxic_rate / clean_rate)))
+    return fit(texts, rows["toxic"].to_numpy().astype(np.int64), shift=-float(np.log(toxic_rate / clean_rate)))
 
 
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:

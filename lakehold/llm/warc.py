@@ -21,6 +21,8 @@ from lakehold.llm.storage import written
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 REVISIT_BYTES = 100
+#: Characters other than ASCII controls that some readers take for line ends, and their codes in URLs.
+LINE_MARKS = {"\x85": "%C2%85", "\u2028": "%E2%80%A8", "\u2029": "%E2%80%A9"}
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -48,6 +50,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     )
     block = F.when(old, http).otherwise(F.concat(http, html))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20")
+    for mark, code in LINE_MARKS.items():
+        url = F.replace(url, F.lit(mark), F.lit(code))
     record = F.concat(
         F.lit(MAGIC),
         line("WARC-Type", F.when(old, F.lit("revisit")).otherwise(F.lit("response"))),
@@ -66,8 +70,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def _field(head: Column, name: str) -> Column:
-    """Value of a header line, or null."""
-    return F.nullif(F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
+    """Value of a header line, or null. Only line feeds end a line (flag d)."""
+    return F.nullif(F.regexp_extract(head, rf"(?imd)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:

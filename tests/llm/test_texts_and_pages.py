@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identified_language
+from corpus_pipeline import identified_language, not_toxic
 from lakehold.llm import digests, language, toxicity, urls, warc
 from lakehold.llm.queries import id_fold, table
 from lakehold.llm.storage import fresh_folder
@@ -54,6 +54,14 @@ def test_toxicity_of_a_sample_keeps_the_real_share(spark):
     assert abs(model.score(toxicity.terms(b"some words")) - 0.1) < 0.03
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 0, 1)], [(i, 0, 1) for i in range(9)], [(1, 1, 0), (2, 0, 1)]])
+def test_documents_stay_when_toxicity_cannot_be_learned(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(["some words", None, "", "other words"])], "doc_id long, text string, _score int")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = not_toxic(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(docs.collect()) and kept.schema == docs.schema
+
+
 def test_pairs_of_terms_count_together():
     """Made-up words: either alone is harmless, both together are toxic."""
     rng, rows, labels = np.random.default_rng(8), [], []
@@ -116,3 +124,12 @@ def test_archives_survive_records_inside_payloads(spark, split_bytes):
         again = len(data) >= 100 and first < i
         wanted[i] = (len(data), sha256(data).hexdigest(), "revisit" if again else "response", first if again else None)
     assert found == wanted
+
+
+def test_pages_with_odd_line_ends_in_their_url(spark):
+    """Made-up URLs that hold marks which end a line elsewhere, before what looks like a header."""
+    rows = [(i, f"http://x.example/{mark}Content-Length: 1{mark}WARC-Type: revisit", f"<p>{i}</p>") for i, mark in enumerate("\u2028\u2029\x85\x0b\n\r")]
+    path = fresh_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    found = {r.page_id: r for r in warc.archived_pages(warc.read_archives(spark, path)).collect()}
+    assert {i: (r.record_type, r.payload_digest) for i, r in found.items()} == {i: ("response", sha256(html.encode()).hexdigest()) for i, _, html in rows}
