@@ -19,14 +19,13 @@ def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Where no document names its language, none can be told apart, and all with letters stay.
     """
     found = language.language_column(F.col("text"), language.learn_languages(docs))["lang_pred"]
-    return docs.withColumn("_found", found).filter(~F.col("_found").eqNullSafe(language.UNKNOWN)).select(docs.columns)
+    return docs.filter(~found.eqNullSafe(language.UNKNOWN))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score 0.5 or more for toxicity."""
+    """Drop documents that score 0.5 or more for toxicity; without labels of both kinds none does."""
     model = toxicity.learn_toxicity(docs, queries.table(spark, folder, "labels"))
-    score = toxicity.toxicity_column(F.col("text"), model)
-    return docs.withColumn("_score", score).filter("_score < 0.5").select(docs.columns)
+    return docs.filter(toxicity.toxicity_column(F.col("text"), model) < 0.5)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
