@@ -8,6 +8,7 @@ Layout of a lake root (all Parquet, all append-only):
 ``manifest/``      the load log, one row per staged name, written after the data
 ``file_report/``   per run, every listed file with its status and outcome
 ``api_report/``    per run, every catalogued resource and why it was (not) staged
+``api_wanted/``, ``api_answers/``  what a harvest asked the portal for, and its responses
 ``quarantine/``    per run, every record or file that broke its source schema
 ``runs/``          the commit log of staging runs (one tiny file per commit)
 ``archive/``       promoted rows keyed ``source$format$stem$version``
@@ -30,30 +31,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakehold.config import BROADCAST_MAX_ROWS, broadcast_if_small, hadoop_path_exists, work_root
 from lakehold.functions import lineage as L
 from lakehold.operators import validate as V
 from lakehold.operators.schemas import RecordSchema, registry_frame
+from lakehold.plans.harvest import Portal, fetch_missing
 from lakehold.sources import avro as A
 from lakehold.sources import catalogue as C
 from lakehold.sources import records as R
 
 API_SOURCE = "immigration_rates"
 
-TABLES = (
-    "staged",
-    "manifest",
-    "file_report",
-    "api_report",
-    "quarantine",
-    "runs",
-    "archive",
-    "superseded",
-    "promotions",
-)
-
 MANIFEST_COLUMNS = [
     "staged_name",
     "kind",
@@ -71,6 +60,41 @@ MANIFEST_COLUMNS = [
 ]
 
 
+STAGED_SCHEMA = (
+    "staged_name string, kind string, source string, file_format string, stem string, version_ts timestamp, "
+    "key_ts timestamp, origin string, scan_id int, n_records bigint, n_bytes bigint, fallback_reason string, "
+    "response_id bigint, sha256 string, fields_json string, avro binary, content binary"
+)
+STAGED_COLUMNS = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
+_TYPES = dict(c.split() for c in STAGED_SCHEMA.split(", "))
+SCHEMAS = {
+    "staged": f"{STAGED_SCHEMA}, attempt string",
+    "manifest": ", ".join(f"{c} {_TYPES[c]}" for c in MANIFEST_COLUMNS) + ", attempt string",
+    "file_report": (
+        "path string, source string, top_source string, is_direct boolean, stem string, file_format string, version_ts timestamp, "
+        "status string, outcome string, staged_name string, identity_size bigint, identity_first boolean, route string, "
+        "reason string, file_valid boolean, has_schema boolean, scan_id int, attempt string"
+    ),
+    "api_report": (
+        "resource_id string, stem string, dataset_url string, n_requests bigint, response_id bigint, error string, scan_id int, attempt string"
+    ),
+    "api_wanted": "resource_id string, stem string, dataset_url string, scan_id int, attempt string",
+    "api_answers": (
+        "resource_id string, response_id bigint, requested_at timestamp, http_status int, body string, scan_id int, attempt string"
+    ),
+    "quarantine": (
+        "path string, modified_at timestamp, file_sha256 string, source string, pos bigint, error string, field string, "
+        "scan_id int, attempt string"
+    ),
+    "archive": (
+        "row_key string, file_format string, stem string, version_ts timestamp, kind string, n_records bigint, data_file binary, "
+        "metadata_schema string, staged_name string, load_seq int, attempt string, source string"
+    ),
+    "superseded": "row_key string, load_seq int, staged_name string, attempt string",
+    "skipped": "staged_name string, source string, scan_id int, attempt string",
+}
+
+
 class Commit(NamedTuple):
     """One row of a commit log.
 
@@ -90,7 +114,11 @@ COMMIT_SCHEMA = "scan_id int, attempt string, source string, run string, load_no
 
 @dataclass
 class LoadInputs:
-    """What a load reads: the landing listing, the schema registry and the portal logs."""
+    """What a load reads: the landing listing, the schema registry and the portal.
+
+    The portal is either given as logs (``pages``, ``responses``), which one run of a load stages,
+    or as ``portal``; then every run fetches what isn't stored yet.
+    """
 
     landing: DataFrame
     schemas: DataFrame
@@ -98,6 +126,7 @@ class LoadInputs:
     pages: DataFrame | None = None
     responses: DataFrame | None = None
     api_source: str = API_SOURCE
+    portal: Portal | None = None
 
 
 class Lake:
@@ -116,11 +145,8 @@ class Lake:
         return hadoop_path_exists(self.spark, self.path(table))
 
     def stored(self, table: str) -> DataFrame:
-        """All rows of a table, with partition names as text: a source folder ``007`` is not the number 7."""
-        found = self.spark.read.parquet(self.path(table)).schema
-        names = {"source", "attempt"}
-        kept = [T.StructField(f.name, T.StringType()) if f.name in names else f for f in found]
-        return self.spark.read.schema(T.StructType(kept)).parquet(self.path(table))
+        """All rows of a table. Declared schemas keep partition names as text: a source folder ``007`` is not the number 7."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def log(self, table: str) -> list[Commit]:
         """A commit log (one row per commit, bounded by the number of runs), read once per Lake."""
@@ -234,18 +260,9 @@ def _route_by_source(validated_direct: DataFrame, new_files: DataFrame, registry
     ).withColumn("n_invalid", F.when(has_schema, F.col("n_invalid")).otherwise(F.lit(0).cast("bigint")))
 
 
-STAGED_SCHEMA = (
-    "staged_name string, kind string, source string, file_format string, stem string, version_ts timestamp, "
-    "key_ts timestamp, origin string, scan_id int, n_records bigint, n_bytes bigint, fallback_reason string, "
-    "response_id bigint, sha256 string, fields_json string, avro binary, content binary"
-)
-STAGED_COLUMNS = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
-
-
 def _staged_frame(df: DataFrame) -> DataFrame:
     """Project onto the staged table's columns, filling the ones a kind doesn't have with nulls."""
-    types = dict(c.split() for c in STAGED_SCHEMA.split(", "))
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in STAGED_COLUMNS])
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES[c]).alias(c) for c in STAGED_COLUMNS])
 
 
 def stage_run(
@@ -379,7 +396,7 @@ def stage_run(
     )
 
     api_typed, api_raw, api_report = (
-        _stage_api(lake, inputs, prior, scan_id, mode, codec) if api else (None, None, None)
+        _stage_api(lake, inputs, prior, scan_id, mode, codec, attempt) if api else (None, None, None)
     )
 
     part = ["scan_id", "attempt"]
@@ -433,25 +450,42 @@ def stage_run(
             part,
         )
 
-    # The manifest is written last, from what was actually stored.
-    stored = lake.stored("staged").filter(F.col("attempt") == attempt)
-    lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", with_attempt), "manifest", part)
+    _finish_run(lake, scan_id, attempt, source, exclusive)
+    for df in (classified, decided, routes):
+        df.unpersist()
+    return attempt
 
+
+def _finish_run(lake: Lake, scan_id: int, attempt: str, source: str | None, exclusive: bool) -> None:
+    """Write the manifest from what was actually stored, then commit the run."""
+    stored = lake.stored("staged").filter(F.col("attempt") == attempt)
+    lake.append(stored.select(*MANIFEST_COLUMNS).withColumn("attempt", F.lit(attempt)), "manifest", ["scan_id", "attempt"])
     if not (exclusive and lake.staged_before(scan_id, source, reread=True)):
         load_no = 1 + max((c.load_no or 0 for c in lake.log("runs")), default=0)
         lake.commit("runs", [Commit(scan_id, attempt, source, load_no=load_no)])
-    for df in (classified, decided, routes):
-        df.unpersist()
+
+
+def stage_portal(lake: Lake, inputs: LoadInputs, scan_id: int, mode: str = "typed", codec: str = "null") -> str:
+    """Stage only the portal's resources, as the run of ``scan_id``; returns the committed attempt id."""
+    attempt = uuid.uuid4().hex
+    typed, raw, report = _stage_api(lake, inputs, _prior_names(lake), scan_id, mode, codec, attempt)
+    rows = _staged_frame(typed.withColumn("kind", F.lit("typed")) if typed is not None else raw.withColumn("kind", F.lit("raw")))
+    for table, found in (("staged", rows), ("api_report", report.withColumn("scan_id", F.lit(scan_id)))):
+        lake.append(found.withColumn("attempt", F.lit(attempt)), table, ["scan_id", "attempt"])
+    _finish_run(lake, scan_id, attempt, inputs.api_source, exclusive=True)
     return attempt
 
 
-def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id: int, mode: str, codec: str = "null"):
+def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id: int, mode: str, codec: str, attempt: str):
     """Stage catalogued API resources: typed when every new used response validates, else raw."""
-    if inputs.pages is None or inputs.responses is None:
-        return None, None, None
     src = inputs.api_source
-    resolved = C.resolve_resources(inputs.pages, inputs.responses)
-    used = C.used_responses(inputs.pages, inputs.responses).filter(F.col("stem").isNotNull())
+    if inputs.portal is not None:
+        used, report = fetch_missing(lake, inputs.portal, scan_id, attempt, src)
+    elif inputs.pages is None or inputs.responses is None:
+        return None, None, None
+    else:
+        report = C.resolve_resources(inputs.pages, inputs.responses).drop("requested_at")
+        used = C.used_responses(inputs.pages, inputs.responses).filter(F.col("stem").isNotNull())
     used = used.withColumn("typed_name", L.api_typed_name(F.lit(src), F.col("stem"))).withColumn(
         "raw_name", L.api_raw_name(F.lit(src), F.col("stem"))
     )
@@ -512,8 +546,7 @@ def _stage_api(lake: Lake, inputs: LoadInputs, prior: DataFrame | None, scan_id:
             F.sha2(blob, 256).alias("sha256"),
             blob.alias("content"),
         ).drop("n_records_lines").withColumn("n_records", F.lit(None).cast("bigint"))
-    report = resolved.select("resource_id", "stem", "dataset_url", "n_requests", "response_id", "error")
-    return typed_rows, raw_rows, report
+    return typed_rows, raw_rows, report.select("resource_id", "stem", "dataset_url", "n_requests", "response_id", "error")
 
 
 # ---------------------------------------------------------------- promotion
@@ -669,8 +702,13 @@ def ingest(
         if not lake.staged_before(k, source):
             if stop_after is not None and steps >= stop_after:
                 return lake
-            stage_run(lake, inputs, k, mode=mode, api=api_pending, codec=codec, exclusive=True, source=source)
-            api_pending = False
+            if source is not None and source == inputs.api_source:
+                if api_pending:
+                    stage_portal(lake, inputs, k, mode=mode, codec=codec)
+            else:
+                api = api_pending and not lake.staged_before(k, inputs.api_source)
+                stage_run(lake, inputs, k, mode=mode, api=api, codec=codec, exclusive=True, source=source)
+            api_pending = api_pending and inputs.portal is not None
             steps += 1
     if promote:
         pending = [c for c in lake.unpromoted() if source is None or c.source == source]

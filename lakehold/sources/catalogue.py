@@ -93,13 +93,14 @@ def catalogued_resources(pages: DataFrame) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``usable``, ``error`` (why not usable) and ``records_json`` (element texts)."""
     # Read as texts, so that only single records, not whole bodies, must fit in a variant.
-    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    parts = F.from_json(R.with_seal(F.col("body")), "array<string>")
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == f"[{R.SEAL}]")
     arr = R.variant_array(F.get_json_object(F.col("body"), "$.result.records"))
     status = F.col("http_status")
     error = (
         F.when(status.isNull(), F.lit("timeout"))
         .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-        .when(whole.isNull() | (F.size(whole) != 1), F.lit("not_json"))
+        .when(~F.coalesce(whole, F.lit(False)), F.lit("not_json"))
         .when(arr.isNull(), F.lit("no_records"))
     )
     return responses.withColumn("error", error).withColumn("usable", F.col("error").isNull()).withColumn(

@@ -21,6 +21,8 @@ CSV_RECORD_RE = rf"(?=[^\r\n]){CSV_FIELD}(?:,{CSV_FIELD})*+"
 CSV_FIELD_RE = rf"(?<=^|,)({CSV_FIELD})"
 # A quoted field: the quoted part and any text after it.
 CSV_QUOTED_RE = r'(?s)^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?$'
+# A number that no text holds by chance.
+SEAL = 7046029254386353131
 # Line terminators of text files.
 LINE_BREAK_RE = r"\r\n|\r|\n"
 
@@ -67,12 +69,21 @@ def variant_array(text: Column) -> Column:
     """array<variant> of a document holding exactly one JSON array; null otherwise.
 
     Each element becomes a variant of its own, so only single records, not whole files,
-    must fit in one. The reader stops after the first value; inside another pair of
-    brackets, text after the array is an error or a second element.
+    must fit in one.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<variant>>", strict)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    wrapped = F.from_json(with_seal(text), "array<array<variant>>", strict)
+    seal = F.try_variant_get(F.get(F.get(wrapped, F.lit(1)), F.lit(0)), "$", "bigint")
+    return F.when((F.size(wrapped) == 2) & (seal == SEAL), F.get(wrapped, F.lit(0)))
+
+
+def with_seal(text: Column) -> Column:
+    """``[text, [SEAL]]``, to tell whether a text is one JSON value and nothing more.
+
+    The JSON reader stops after the first complete value. A stray bracket in the text closes the
+    outer array early, and then the seal isn't found where it should be.
+    """
+    return F.concat(F.lit("["), text, F.lit(f",[{SEAL}]]"))
 
 
 def json_objects(arr: Column) -> Column:
