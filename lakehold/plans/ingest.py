@@ -26,6 +26,7 @@ take one source of a scan only; a later run of the whole scan then stages the re
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -602,16 +603,24 @@ def promote_runs(lake: Lake, runs: list[Commit]) -> str:
         rows = pieces[0]
         for p in pieces[1:]:
             rows = rows.unionByName(p)
-        rows = rows.withColumn("load_seq", F.col("scan_id").cast("int")).drop("scan_id").withColumn(
-            "attempt", F.lit(attempt)
-        )
-        lake.append(rows, "archive", ["source"])
-        _record_superseded(lake, attempt)
-    if set(runs) <= set(lake.unpromoted(reread=True)):
-        lake.commit("promotions", [Commit(c.scan_id, attempt, run=c.attempt) for c in runs])
+        rows = rows.withColumn("load_seq", F.col("scan_id").cast("int")).drop("scan_id")
+    still_open = lambda: set(runs) <= set(lake.unpromoted(reread=True))
+    commit_archive(lake, rows if pieces else None, attempt, [Commit(c.scan_id, attempt, run=c.attempt) for c in runs], still_open)
     return attempt
 
 
+def commit_archive(lake: Lake, rows: DataFrame | None, attempt: str, commits: list[Commit], wanted: Callable[[], bool] = lambda: True) -> None:
+    """Put whole rows into the archive, in place of any with the same key; seen by readers once committed.
+
+    ``wanted`` is asked last: if another writer was faster, nothing is committed.
+    """
+    if rows is not None:
+        lake.append(rows.withColumn("attempt", F.lit(attempt)), "archive", ["source"])
+        _record_superseded(lake, attempt)
+    if wanted():
+        lake.commit("promotions", commits)
+
+
 def _record_superseded(lake: Lake, attempt: str) -> None:
     """Record the archive rows whose key this promotion writes again (a whole-row replace).
 

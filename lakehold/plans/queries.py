@@ -17,6 +17,7 @@ from lakehold.operators import analytics as AN
 from lakehold.operators import archive as AR
 from lakehold.operators import files as FL
 from lakehold.operators.schemas import bind_source_schema as _bind, load_registry
+from lakehold.plans import recovery as RC
 from lakehold.plans.ingest import API_SOURCE, Lake, ingest, read_archive, route_report
 from lakehold.plans.session import lake_root, load_inputs, loaded_lake, work_root
 from lakehold.sources import avro as A
@@ -373,6 +374,13 @@ def ingest_one_source(spark: SparkSession, d: str, source: str) -> DataFrame:
     return _manifest(lake).join(F.broadcast(loads), "attempt").select("staged_name", "kind", "source", "scan_id", "load_no")
 
 
+def rebuild_archive(spark: SparkSession, d: str, rebuilt_at: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """The archive as made again from the staged files alone, published as plain files first."""
+    files, root = _fresh_dir(spark, "staged-files"), _fresh_dir(spark, "rebuilt")
+    RC.publish_staged(_lake(spark, d), files)
+    return read_archive(RC.rebuild_archive(spark, files, root, rebuilt_at)).select(*ARCHIVE_COLUMNS)
+
+
 def trace_landing_files(spark: SparkSession, d: str) -> DataFrame:
     """Every listed file's outcome, its archive row, and whether that row can give its content back."""
     lake = _lake(spark, d)

@@ -53,6 +53,19 @@ def decode_json_array(avro: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@pandas_udf(T.StructType([T.StructField("records", T.StringType()), T.StructField("schema", T.StringType())]))
+def readable(content: pd.Series) -> pd.DataFrame:
+    """Records (one JSON array) and schema of bytes that are an Avro container; null for any other bytes."""
+    out = []
+    for data in content:
+        try:
+            schema, recs = avro_codec.read_container(bytes(data)) if data is not None else (None, None)
+            out.append((None, None) if recs is None else (json.dumps(recs, ensure_ascii=False), avro_codec.read_schema(bytes(data))))
+        except Exception:  # whatever else the bytes are, they aren't Avro
+            out.append((None, None))
+    return pd.DataFrame(out, columns=["records", "schema"])
+
+
 def avro_records(staged: DataFrame, avro_col: str = "avro") -> DataFrame:
     """One row per stored record: staged_name, record_pos and record_json."""
     return staged.select(
