@@ -41,6 +41,7 @@ from lakehold.plans.harvest import Portal, fetch_missing
 from lakehold.sources import avro as A
 from lakehold.sources import catalogue as C
 from lakehold.sources import records as R
+from lakehold.sources.folder import list_folder, schema_files, with_contents
 
 API_SOURCE = "immigration_rates"
 
@@ -117,17 +118,20 @@ COMMIT_SCHEMA = "scan_id int, attempt string, source string, run string, load_no
 class LoadInputs:
     """What a load reads: the landing listing, the schema registry and the portal.
 
+    ``landing`` may hold the files' bytes as ``content``; else ``read`` adds them to the (path)
+    rows of new files.
     The portal is either given as logs (``pages``, ``responses``), which one run of a load stages,
     or as ``portal``; then every run fetches what isn't stored yet.
     """
 
     landing: DataFrame
-    schemas: DataFrame
+    schemas: DataFrame | None
     registry: dict[str, RecordSchema]
     pages: DataFrame | None = None
     responses: DataFrame | None = None
     api_source: str = API_SOURCE
     portal: Portal | None = None
+    read: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Lake:
@@ -298,8 +302,11 @@ def stage_run(
     classified = classify_listing(listing, prior).persist()
 
     new_keys = classified.filter(F.col("status") == "new").select("path")
-    contents = scan.select("path", "content").join(broadcast_if_small(new_keys), "path", "left_semi")
-    contents = contents.groupBy("path").agg(F.first("content").alias("content"))
+    if inputs.read is not None:
+        contents = inputs.read(new_keys)
+    else:
+        contents = scan.select("path", "content").join(broadcast_if_small(new_keys), "path", "left_semi")
+        contents = contents.groupBy("path").agg(F.first("content").alias("content"))
     new_files = classified.filter(F.col("status") == "new").join(contents, "path")
 
     has_schema = F.col("top_source").isin(list(registry)) if registry else F.lit(False)
@@ -682,6 +689,17 @@ def read_archive(lake: Lake, where=None) -> DataFrame | None:
     return a.join(broadcast_if_small(gone, BROADCAST_MAX_ROWS), ["row_key", "load_seq", "staged_name"], "left_anti")
 
 
+def ingest_folder(spark: SparkSession, root: str, folder: str, schema_folder: str, scan_id: int, mode: str = "typed") -> Lake:
+    """Load what a landing folder holds now, with the record schemas of ``<source>.avsc`` files.
+
+    ``scan_id`` numbers the load; a load that was committed under its number isn't run again. Only
+    the contents of files that aren't staged yet are read.
+    """
+    landing = list_folder(spark, folder, scan_id)
+    inputs = LoadInputs(landing, None, schema_files(schema_folder), read=lambda files: with_contents(files, folder))
+    return ingest(spark, root, inputs, mode=mode, scans=[scan_id])
+
+
 def ingest(
     spark: SparkSession,
     root: str,
