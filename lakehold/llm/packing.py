@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from lakehold.llm.storage import written
 
 GROUP_ROWS = 50_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Letters and the marks after them are two tokens' worth of text. Apostrophes may belong to letters ('s).
 PLAIN_WORD = re.compile(rb"([a-z]*)([!-&(-/:-@\[-`{-~]*)")
 
