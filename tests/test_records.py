@@ -33,7 +33,7 @@ def test_json_arrays(spark):
     R.allow_repeated_keys(spark)
     found = lambda t: spark.createDataFrame([(t,)], "t string").select(R.json_elements(F.col("t")).alias("e")).first().e
     assert found('[{"a":1,"a":2}, 2.0, "x", null]') == ['{"a":1,"a":2}', "2.0", '"x"', "null"]
-    assert [found(t) for t in ("[1][2]", "[1],[2]", "[1] x]", "", '{"a":[]}', "[1", "[]")] == [None] * 6 + [[]]
+    assert [found(t) for t in ("[1][2]", "[1],[2]", "[1] x]", "[1]]", "[1]] x", "[1],[[]]]", "", '{"a":[]}', "[1", "[]")] == [None] * 9 + [[]]
     record = F.lit('{"a":"' + "x" * 1000 + '"}')
     large = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 140_000), ","), F.lit("]"))
     sizes = spark.range(1).select(large.alias("t")).select(F.length("t"), F.size(R.variant_array(F.col("t")))).first()
