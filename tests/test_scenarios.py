@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators.export import ExportWriter
@@ -280,3 +281,26 @@ def test_number_beyond_a_floats_range_does_not_end_the_load(spark):
     lake = ingest(spark, tempfile.mkdtemp(), LoadInputs(landing, schemas, load_registry(schemas)))
     (row,) = read_archive(lake).collect()
     assert json.loads(row.data_file) == [{"x": -3.4028234663852886e38, "y": 2.5}, {"x": 0.5, "y": 1e300}]
+
+
+def test_late_rows_are_staged_after_a_stop(spark, monkeypatch):
+    # Made-up listings: b.json comes after its scan was staged, and the stream stops before staging it.
+    from lakehold.streaming import arrivals
+
+    schemas, root = _schemas(spark), tempfile.mkdtemp()
+
+    def arrive(name, rows):
+        if rows:
+            _landing(spark, rows).coalesce(1).write.parquet(f"{root}/in/{name}")
+        stream = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        return stage_arrivals(stream, f"{root}/lake", schemas, load_registry(schemas), f"{root}/ckpt")
+
+    def stop(*args, **settings):
+        raise RuntimeError("stopped")
+
+    arrive("first", [("items/a.json", 1, T1, b"[]")])
+    with monkeypatch.context() as patched:
+        patched.setattr(arrivals, "stage_run", stop)
+        with pytest.raises(Exception, match="stopped"):
+            arrive("late", [("items/b.json", 1, T1, b"[]")])
+    assert sorted(r.origin for r in arrive("none", []).read("manifest").collect()) == ["items/a.json", "items/b.json"]
