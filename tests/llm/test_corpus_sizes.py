@@ -90,6 +90,7 @@ def test_odd_wording_of_common_pairs_scores_lower(spark):
 
 def test_backoff_scores_match_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(scoring, "PART_BYTES", 500)
+    monkeypatch.setattr(scoring, "WINDOW_WORDS", 777)  # the last text goes on through many windows
     rng = np.random.default_rng(7)
     texts = {i: " ".join(f"w{k}" for k in rng.zipf(1.5, 50) % 40) for i in range(60)} | {90: None, 91: "", 92: "w1", 93: "w1 w2 " * 40000}
     docs = written(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
