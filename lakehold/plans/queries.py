@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from lakehold.functions import lineage as L
 from lakehold.operators import analytics as AN
 from lakehold.operators import archive as AR
+from lakehold.operators import comparables as CP
 from lakehold.operators import files as FL
 from lakehold.operators.schemas import bind_source_schema as _bind, load_registry
 from lakehold.plans import recovery as RC
 from lakehold.plans.ingest import API_SOURCE, Lake, ingest, read_archive, route_report
 from lakehold.plans.session import lake_root, load_inputs, loaded_lake, work_root
 from lakehold.sources import avro as A
+from lakehold.sources import backup as B
 from lakehold.sources import catalogue as C
 from lakehold.sources import landing as LD
 
@@ -247,6 +249,23 @@ def _fresh_dir(spark, tag: str) -> str:
     return f"{work_root(spark)}/lakehold-exports/{tag}-{uuid.uuid4().hex}"
 
 
+def restore_landing(spark: SparkSession, d: str) -> DataFrame:
+    """Back up every scan of the landing folder, then restore the folder as each scan saw it.
+
+    One row per restored file, with the first scan that listed its bytes under any path.
+    """
+    landing, backup = _t(spark, d, "landing_files"), _fresh_dir(spark, "backup")
+    scans = sorted(r.scan_id for r in landing.select("scan_id").distinct().collect())
+    for k in scans:
+        B.back_up_scan(landing.filter(F.col("scan_id") == k), k, backup)
+    restored = _empty(spark, f"scan_id int, {B.LISTING}")
+    for k in scans:
+        files = B.restore_scan(spark, backup, k, _fresh_dir(spark, f"landing-{k}"))
+        restored = restored.unionByName(files.withColumn("scan_id", F.lit(k)))
+    first = B.backed_up(spark, backup).groupBy("sha256").agg(F.min("scan").alias("stored_scan_id")) if scans else _empty(spark, "sha256 string, stored_scan_id int")
+    return restored.join(first, "sha256").select("scan_id", "path", "modified_at", "n_bytes", "sha256", "stored_scan_id")
+
+
 # ---------------------------------------------------------------- staging (typed load)
 
 
@@ -529,6 +548,12 @@ def listing_latest_state(spark: SparkSession, d: str) -> DataFrame:
     return AN.listing_latest_state(AN.listing_records(_archive(spark, d, listing_sources())))
 
 
+def comparable_listings(spark: SparkSession, d: str) -> DataFrame:
+    """Which listed properties are cheap or dear beside all comparable ones within a kilometre."""
+    listings = AN.listing_records(_archive(spark, d, listing_sources()), more=CP.PLACE_FIELDS)
+    return CP.comparable_prices(AN.listing_latest_state(listings, tuple(f.name for f in CP.PLACE_FIELDS)))
+
+
 def listing_price_history(spark: SparkSession, d: str) -> DataFrame:
     return AN.listing_price_history(AN.listing_records(_archive(spark, d, listing_sources())))
 
