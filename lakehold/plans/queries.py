@@ -16,8 +16,9 @@ from lakehold.functions import lineage as L
 from lakehold.operators import analytics as AN
 from lakehold.operators import archive as AR
 from lakehold.operators import comparables as CP
+from lakehold.operators import drafts as DR
 from lakehold.operators import files as FL
-from lakehold.operators.schemas import bind_source_schema as _bind, load_registry
+from lakehold.operators.schemas import bind_source_schema as _bind, load_registry, registry_frame
 from lakehold.plans import recovery as RC
 from lakehold.plans.ingest import API_SOURCE, Lake, ingest, read_archive, route_report
 from lakehold.plans.session import lake_root, load_inputs, loaded_lake, work_root
@@ -249,6 +250,21 @@ def _fresh_dir(spark, tag: str) -> str:
     return f"{work_root(spark)}/lakehold-exports/{tag}-{uuid.uuid4().hex}"
 
 
+def draft_source_schemas(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Draft schemas for sources without one, so that they can be registered and staged typed.
+
+    ``schemas`` in the output folder holds the drafts, ``report`` how each of the sources' files
+    fares under them. Fields of type ``mixed`` need a decision first; their sources get no draft.
+    """
+    landing, out = _t(spark, d, "landing_files"), out_dir or _fresh_dir(spark, "drafts")
+    fields = DR.draft_fields(landing, _t(spark, d, "source_schemas"))
+    registry = DR.draft_registry(fields)
+    if registry:
+        registry_frame(spark, registry).select("source", "schema_json").write.parquet(f"{out}/schemas")
+        FL.validation_report(FL.validate_versions(landing, registry)).write.parquet(f"{out}/report")
+    return fields
+
+
 def restore_landing(spark: SparkSession, d: str) -> DataFrame:
     """Back up every scan of the landing folder, then restore the folder as each scan saw it.
 
