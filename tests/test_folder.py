@@ -2,6 +2,7 @@
 
 import os
 
+from lakehold.plans import ingest
 from lakehold.plans.ingest import ingest_folder, read_archive
 from tests.test_scenarios import ITEM
 
@@ -37,3 +38,11 @@ def test_every_file_of_a_folder_is_loaded(spark, tmp_path):
     assert load(2) == first  # unchanged
     put(landing, "other/_hidden", b"more", 101)
     assert load(3) == sorted([*first, ("other", "", "_hidden", 41, "raw", b"more")])
+
+
+def test_contents_are_never_broadcast(spark):
+    """Contents that are read by path have no known size, so the planner could take them for small."""
+    files = spark.createDataFrame([("a/x",)], "path string")
+    joined = ingest._join_contents(files, files.mapInArrow(lambda batches: batches, "path string"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
