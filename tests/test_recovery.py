@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators.schemas import load_registry, parse_schema
-from lakehold.plans.ingest import LoadInputs, ingest, read_archive
+from lakehold.plans.ingest import Commit, Lake, LoadInputs, commit_archive, ingest, read_archive
 from lakehold.plans.recovery import copy_archive, publish_staged, rebuild_archive, repair_raw_files
 from tests.test_scenarios import ITEM, T1, T2, _landing, _portal, _schemas
 
@@ -66,3 +66,10 @@ def test_sound_raw_files_become_typed(spark, lake, tmp_path):
     assert {k: v for k, v in after.items() if k[0] not in changed} == {k: v for k, v in before.items() if k[0] not in changed}
     assert all(r.kind == "raw" for r in repair_raw_files(copy, registry).collect())
     assert rows(read_archive(copy), ["row_key", "kind"]) == after
+
+
+def test_archive_files_follow_size_not_tasks(spark, lake, tmp_path):
+    copy = Lake(spark, str(tmp_path))
+    commit_archive(copy, read_archive(lake).drop("attempt").repartition(40), "x", [Commit(0, "x")])
+    assert len(list(tmp_path.glob("archive/source=items/*.parquet"))) == 1
+    assert rows(read_archive(copy)) == rows(read_archive(lake))
