@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakehold.operators import validate as V
 from lakehold.operators.schemas import parse_schema
@@ -116,3 +117,10 @@ def test_empty_field_stays_empty_string(spark):
 def test_other_formats(spark):
     assert _validate(spark, "txt", b"").valid
     assert _validate(spark, "txt", b"hello").first_error == "not_empty_other_format"
+
+
+def test_aligned_record_holds_each_field_once(spark):
+    fields = parse_schema("src", "json", SCHEMA).fields[:2]
+    record = F.parse_json(F.lit('{"more": 1, "name": "x"}')).cast("map<string,variant>")
+    found = spark.range(1).select(V.aligned(record, fields).alias("r")).select(F.to_json("r.values"), "r.extra").first()
+    assert tuple(found) == ('[null,"x"]', ["more"])
