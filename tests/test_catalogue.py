@@ -78,3 +78,21 @@ def test_fetch_from_files(spark, tmp_root):
     assert got["r2"].http_status is None and got["r2"].error is not None
     usable = {r.resource_id: r.usable for r in C.classify_responses(fetch_responses(res, timeout=5)).collect()}
     assert usable == {"r1": True, "r2": False}
+
+
+def _log(spark, folder):
+    """A made-up catalogue page and response log of two resources, as tables on disk."""
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    body = json.dumps({"result": {"records": [{"_id": 1, "Any": "2015"}]}})
+    answers = [(1, "r1", ts, 200, body), (2, "r1", ts, 200, body), (3, "plain", ts, 500, "")]
+    spark.createDataFrame(answers, "response_id bigint, resource_id string, requested_at timestamp, http_status int, body string").write.parquet(f"{folder}/responses")
+    spark.createDataFrame([(1, "u", ts, 200, PAGE)], "page_id bigint, url string, fetched_at timestamp, http_status int, html string").write.parquet(f"{folder}/pages")
+    return spark.read.parquet(f"{folder}/pages"), spark.read.parquet(f"{folder}/responses")
+
+
+def test_bodies_are_never_broadcast(spark, tmp_root):
+    used = C.used_responses(*_log(spark, tmp_root))
+    assert [(r.resource_id, r.response_id, r.records_json) for r in used.collect()] == [("r1", 1, ['{"_id":1,"Any":"2015"}'])]
+    plan = used._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "response_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
