@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from lakehold.sources import catalogue as C
 
 # Made-up catalogue page covering link variants and decoys.
@@ -96,3 +98,21 @@ def test_bodies_are_never_broadcast(spark, tmp_root):
     plan = used._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "response_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_streamed_responses_are_judged_once(spark, tmp_root, monkeypatch):
+    from lakehold.streaming.arrivals import keep_first_records, read_kept_records
+
+    _, responses = _log(spark, tmp_root)
+    judged, judge = spark.sparkContext.accumulator(0), C.classify_responses
+
+    def count(usable):
+        judged.add(1)
+        return usable
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(C, "classify_responses", lambda rows: judge(rows).withColumn("usable", counted("usable")))
+    stream = spark.readStream.schema(responses.schema).parquet(f"{tmp_root}/responses")
+    keep_first_records(stream, f"{tmp_root}/sink", None, f"{tmp_root}/checkpoint").awaitTermination()
+    assert [(r.resource_id, r.response_id, r.Any) for r in read_kept_records(spark, f"{tmp_root}/sink").collect()] == [("r1", 1, "2015")]
+    assert judged.value == 3
