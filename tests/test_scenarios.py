@@ -304,3 +304,17 @@ def test_late_rows_are_staged_after_a_stop(spark, monkeypatch):
         with pytest.raises(Exception, match="stopped"):
             arrive("late", [("items/b.json", 1, T1, b"[]")])
     assert sorted(r.origin for r in arrive("none", []).read("manifest").collect()) == ["items/a.json", "items/b.json"]
+
+
+def test_small_loads_write_few_files(spark, tmp_path):
+    """Small shuffle partitions are merged, so a load doesn't write a file for each of them."""
+    landing = _landing(spark, [(f"notes/{i}.txt", 1, T1, b"made up for the test") for i in range(400)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        lake = ingest(spark, str(tmp_path), LoadInputs(landing, None, {}), mode="raw", promote=False)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert lake.read("staged").count() == 400
+    for table in ("staged", "file_report"):
+        assert len(lake.read(table).inputFiles()) <= 16
