@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import ChainMap
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -25,8 +26,10 @@ from lakehold.llm.storage import written
 
 GROUP_ROWS = 50_000
 CACHED_WORDS = 200_000
-#: Letters and the marks after them are two tokens' worth of text. Apostrophes may belong to letters ('s).
-PLAIN_WORD = re.compile(rb"([a-z]*)([!-&(-/:-@\[-`{-~]*)")
+#: A word's letters and the marks after them are split from each other. Apostrophes may belong to letters ('s).
+LETTERS = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])*+")
+MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 class WordIds:
@@ -34,13 +37,16 @@ class WordIds:
 
     A tokenizer that drops white space and splits words from punctuation gives a text's ids
     as those of its words in order. Words seen first stay in memory (the frequent ones come
-    early); others are encoded once per block of texts. Plain words need no normalizing and go
-    straight to the tokenizer's merges. Added tokens such as ``<|endoftext|>`` are found before
-    anything is split or lower-cased, so texts that hold one in any case are encoded whole.
+    early); others are encoded once per block of texts. Plain words (Western European letters in
+    lower case) go straight to the tokenizer's merges. Added tokens such as ``<|endoftext|>`` are
+    found before anything is split or lower-cased, so texts that hold one in any case are encoded
+    whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.model, self.known = tokenizer, tokenizer.model, {}
+        # How the tokenizer spells each accented letter for its merges.
+        self.spelled = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0] for c in ACCENTED}
         self.added = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
@@ -48,26 +54,29 @@ class WordIds:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _merged(self, part: bytes) -> bytes:
-        return self.known.get(part) or np.array([t.id for t in self.tokenizer.model.tokenize(part.decode())], "<u4").tobytes() if part else b""
+        return array("I", [t.id for t in self.model.tokenize(part.decode().translate(self.spelled))]).tobytes()
 
     def _fresh(self, words: list[bytes]) -> dict[bytes, bytes]:
-        plain = [PLAIN_WORD.fullmatch(w) for w in words]
-        other = [w for w, p in zip(words, plain, strict=True) if not p]
+        # Words that differ only in the marks after them share their letters, which stay in memory.
+        bare = [w.rstrip(MARKS) for w in words]
+        marks = [w[len(b) :] for w, b in zip(words, bare, strict=True)]
+        parts = {b: self.known.get(b) for b in set(bare) if LETTERS.fullmatch(b)} | dict.fromkeys(marks)
+        new = {p: self._merged(p) for p, ids in parts.items() if ids is None}
+        parts |= new
+        self.known.update(islice(new.items(), CACHED_WORDS - len(self.known)))
+        other = [w for w, b in zip(words, bare, strict=True) if b not in parts]
         found = dict(zip(other, self._ids(other), strict=True))
-        return found | {p[0]: self._merged(p[1]) + self._merged(p[2]) for p in plain if p}
+        return found | {w: parts[b] + parts[m] for w, b, m in zip(words, bare, marks, strict=True) if b in parts}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text. ``texts`` should be some megabytes at most."""
         lowered = [t.lower() for t in texts]
         whole = [any(a in t for a in self.added) for t in lowered]
         split = [[] if w else t.split() for t, w in zip(lowered, whole, strict=True)]
-        fresh = self._fresh(list({w for words in split for w in words if w not in self.known}))
-        if len(self.known) + len(fresh) <= CACHED_WORDS:
-            self.known.update(fresh)
-            fresh = self.known
-        else:
-            fresh = ChainMap(self.known, fresh)
-        return (self._ids([t])[0] if w else b"".join(map(fresh.__getitem__, words)) for t, w, words in zip(texts, whole, split, strict=True))
+        words = set().union(*split)
+        found = {w: self.known[w] for w in words if w in self.known}
+        found |= self._fresh(list(words - found.keys()))
+        return (self._ids([t])[0] if w else b"".join(map(found.__getitem__, words)) for t, w, words in zip(texts, whole, split, strict=True))
 
 
 @lru_cache(maxsize=2)

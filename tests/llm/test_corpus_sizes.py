@@ -29,6 +29,18 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(r.length == 100 for r in mine[:-1])
 
 
+def test_accented_words_go_straight_to_the_merges(monkeypatch):
+    slow = Tokenizer.from_file(PATH)
+    texts = ["garçon, été! señora à la ñandú... straße", "GARÇON garçon; déjà\u0301 ×÷ l'été", f"{packing.ACCENTED} {'a' * 5000}"]
+    wanted = [np.array(slow.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    words = packing.WordIds(slow)
+    assert list(words.encode([t.encode() for t in texts])) == wanted
+    whole = []
+    monkeypatch.setattr(packing.WordIds, "_ids", lambda self, found: whole.extend(found) or [])
+    assert list(packing.WordIds(slow).encode([texts[0].encode()])) == wanted[:1]
+    assert not whole
+
+
 def test_packing_places_every_piece_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ROWS", 250)  # partitions have to exchange pieces
     lengths = np.random.default_rng(4).integers(1, 65, 1000).tolist()
